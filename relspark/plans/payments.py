@@ -156,3 +156,18 @@ SELECT i.store_id, strftime(c.payment_date, '%Y-%m') AS month, count(*) AS payme
        CAST(sum(c.amount) AS DECIMAL(18,2)) AS revenue
 FROM cur c JOIN r ON c.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id
 GROUP BY 1, 2"""
+
+
+def current_payments_between(db: RentalTables, start, end) -> DataFrame:
+    """Current payment rows with ``start <= payment_date < end``.
+
+    The raw range filter reaches the Parquet scan and selects the candidate ids;
+    all deliveries of those ids are then merged, so a correction that moved a
+    payment out of the range is honoured, and the range is applied again.
+    """
+    def in_range(df):
+        return df.filter((F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
+                         & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
+    ids = in_range(db.payment).select("payment_id").distinct()
+    versions = db.payment.join(ids, "payment_id", "left_semi")
+    return in_range(current_payments(versions))
