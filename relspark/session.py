@@ -70,3 +70,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it does not exist)."""
+    if "://" not in path or path.startswith("file:"):
+        local = local_path(path)
+        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
