@@ -153,13 +153,13 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
                 schema: T.StructType | None = None) -> DataFrame:
     """Read a table as a file stream.
 
-    The source watches ``base_dir`` and takes the files named ``<name>.parquet``
-    there (or, when a table is a folder of part files, point ``base_dir`` at it).
+    The source watches ``base_dir`` and takes the files named ``<name>.parquet`` or
+    ``<name>-<part>.parquet`` there, so new deliveries can be dropped in as new files.
     """
     reader = spark.readStream.schema(schema or TABLE_SPECS[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(base_dir)
 
 
 class RentalTables:
