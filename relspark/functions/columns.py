@@ -190,3 +190,41 @@ def decode_latin1(c) -> Column:
 def lower_bytes(c) -> Column:
     """Lower-case a binary value as raw bytes: binary strings have no letter case, so it is unchanged."""
     return col(c)
+
+
+def if_else(cond, a, b, dtype: str = "string") -> Column:
+    """Two-way choice; a NULL condition picks ``b``. Both arms are cast to one type first."""
+    return F.when(col(cond), F.lit(a).cast(dtype) if not isinstance(a, Column) else a.cast(dtype)) \
+        .otherwise(F.lit(b).cast(dtype) if not isinstance(b, Column) else b.cast(dtype))
+
+
+def byte_length(c) -> Column:
+    """Length in bytes of the UTF-8 text (``LENGTH`` in the source dialect counts bytes)."""
+    return F.octet_length(col(c))
+
+
+def substr_1(c, pos: int, n: int | None = None) -> Column:
+    """1-based substring; position 0 gives '' as in the source dialect (Spark would treat it as 1)."""
+    if pos == 0:
+        return F.when(col(c).isNull(), F.lit(None)).otherwise(F.lit(""))
+    return F.substring(col(c), pos, n if n is not None else 1 << 30)
+
+
+def to_days(c) -> Column:
+    """Day number counted from year 0, so differences count midnights crossed."""
+    return F.datediff(F.to_date(col(c)), F.lit("1970-01-01").cast("date")) + F.lit(719528)
+
+
+def str_to_date(c) -> Column:
+    """Parse year-month-day text whose month and day may be unpadded ('2020-2-1'); NULL if invalid."""
+    return F.try_to_date(col(c), "yyyy-M-d")
+
+
+def subtract_months(c, n: int) -> Column:
+    """Go back ``n`` months, clamping to the month's last day."""
+    return F.add_months(F.to_date(col(c)), -n)
+
+
+def exact_ratio(numerator, denominator, scale: int = 2) -> Column:
+    """Exact decimal division rounded half away from zero; dividing by zero gives NULL."""
+    return F.round(F.try_divide(col(numerator), col(denominator)), scale)
