@@ -157,3 +157,27 @@ def test_two_open_rentals_fail_the_holder_lookup(spark):
         routines.inventory_held_by_customer(spark, folder, items=[2]).collect()
     stock = sorted(tuple(r) for r in routines.inventory_in_stock(spark, folder, items=[1, 2, 3, 10**9]).collect())
     assert stock == [(1, False), (2, False), (3, True), (10**9, True)]
+
+
+def test_load_counts_add_up(spark, tmp_path):
+    from relspark.plans.loading import load_rental_tables
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    summary = {r.table_name: r for r in load_rental_tables(spark, folder, str(tmp_path)).collect()}
+    for name, r in summary.items():
+        written = spark.read.parquet(str(tmp_path / "clean" / name)).count()
+        assert r.rows_loaded == written == r.rows_read - r.rows_repeated - r.rows_quarantined
+    assert summary["payment"].rows_loaded + summary["payment"].rows_quarantined == \
+        spark.read.parquet(os.path.join(folder, "payment.parquet")).select("payment_id").distinct().count()
+
+
+def test_load_rejects_schema_mismatch(spark):
+    from relspark.plans.loading import SchemaMismatch, load_rental_tables
+    renters = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "renter.parquet"))
+    folder = copy_tables({})
+    pq.write_table(renters.rename_columns([c if c != "email" else "mail" for c in renters.column_names]),
+                   os.path.join(folder, "renter.parquet"))
+    with pytest.raises(SchemaMismatch):
+        load_rental_tables(spark, folder)
+    os.remove(os.path.join(folder, "store.parquet"))
+    with pytest.raises(SchemaMismatch):
+        load_rental_tables(spark, folder)
