@@ -228,3 +228,13 @@ def subtract_months(c, n: int) -> Column:
 def exact_ratio(numerator, denominator, scale: int = 2) -> Column:
     """Exact decimal division rounded half away from zero; dividing by zero gives NULL."""
     return F.round(F.try_divide(col(numerator), col(denominator)), scale)
+
+
+def date_only(c) -> Column:
+    """Drop the time of day."""
+    return F.to_date(col(c))
+
+
+def date_parts(c) -> dict[str, Column]:
+    """Calendar year, month and day of a date or timestamp."""
+    return {"year": F.year(col(c)), "month": F.month(col(c)), "day": F.dayofmonth(col(c))}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from relspark.plans import payments, views
+from relspark.plans import insights, payments, views
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -17,6 +17,8 @@ CASES = [
     (payments.payment_stats_by_customer, payments.PAYMENT_STATS_BY_CUSTOMER_SQL),
     (payments.recent_totals_above, payments.RECENT_TOTALS_ABOVE_SQL),
     (payments.store_monthly_revenue, payments.STORE_MONTHLY_REVENUE_SQL),
+    (insights.top_films_by_store, insights.TOP_FILMS_BY_STORE_SQL),
+    (insights.late_returns_by_category, insights.LATE_RETURNS_BY_CATEGORY_SQL),
 ]
 
 
