@@ -25,22 +25,25 @@ def film_text_job(spark: SparkSession, source_dir: str, tables_dir: str, root: s
     log = BatchLog(spark, root)
     mirror = VersionedTable(spark, root, "film_text")
     rejected = VersionedTable(spark, root, "rejected_changes")
+    progress = VersionedTable(spark, root, "progress")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
         fresh = spark.read.parquet(f"{log.path}/v={batch_id}")
         _, bad = split_changes(fresh)
         rejected.write(bad, batch_id)
-        earlier = log.read_before(batch_id)
         prev_v = mirror.latest_before(batch_id)
-        newest = earlier.agg(F.max("seq")).first()[0] if earlier is not None else None
-        oldest_fresh = fresh.agg(F.min("seq")).first()[0]
-        if prev_v is not None and (newest is None or (oldest_fresh is not None and oldest_fresh > newest)):
+        newest = progress.read_version(prev_v).first()["max_seq"] if prev_v is not None else None
+        bounds = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        if prev_v is not None and (newest is None or (bounds["lo"] is not None and bounds["lo"] > newest)):
             result = apply_mirror_changes(mirror.read_version(prev_v), fresh, exact)
         else:
+            earlier = log.read_before(batch_id)
             history = fresh if earlier is None else earlier.unionByName(fresh)
             result = apply_mirror_changes(initial, history, exact)
         mirror.write(result, batch_id)
+        top = max([v for v in (newest, bounds["hi"]) if v is not None], default=None)
+        progress.write(spark.createDataFrame([(top,)], "max_seq bigint"), batch_id)
 
     stream = read_stream(spark, source_dir, "film_changes", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint") \

@@ -36,7 +36,8 @@ def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
     totals = VersionedTable(spark, root, "totals")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        # Sorted by id, so later merges can skip row groups by their min/max statistics.
+        log.write(batch.sortWithinPartitions("payment_id"), batch_id)
         fresh = spark.read.parquet(f"{log.path}/v={batch_id}")
         ids = fresh.select("payment_id").distinct()
         before = log.read_before(batch_id)
