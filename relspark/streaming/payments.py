@@ -1,10 +1,17 @@
 """Payment totals kept current while payments stream in, with late rows and corrections.
 
-Each micro-batch is merged against earlier deliveries of the same payment ids: the
-previous current version of each touched id is subtracted from the totals and the
-new current version added, so a correction replaces what it corrects and an exact
-repeat changes nothing. Lateness never drops a row. The raw rows are kept in an
-append-only log (one folder per batch); totals are small per-key snapshots.
+Structured Streaming keeps, per payment id in its state store, the set of versions
+delivered so far, each tagged with the processing time of the micro-batch that
+brought it (constant within a batch, and restored on replay). Each micro-batch
+therefore sees, for every payment it touched, the current version before the batch
+and the current version after it: the totals subtract the first and add the second.
+A correction replaces what it corrects, an exact repeat changes nothing, and
+lateness never drops a row. Only the touched ids are processed per batch; the
+totals are small per-key tables versioned by batch id, so a replayed batch
+overwrites its own output.
+
+The state holds every delivered version of every payment, because a correction may
+arrive however late; on a cluster, run it with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -14,11 +21,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relspark.plans.payments import current_payments, payments_with_store
+from relspark.plans.payments import PAYMENT_VERSION_ORDER, payments_with_store
 from relspark.plans.views import _store_labels
 from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables, read_stream
-from relspark.streaming.state import BatchLog, VersionedTable
+from relspark.streaming.state import VersionedTable
+
+
+def payment_versions(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: per payment_id, every distinct delivered version with its arrival time."""
+    tagged = stream.withColumn("arrived", F.current_timestamp())
+    return tagged.groupBy("payment_id").agg(
+        F.collect_set(F.struct(*PAYMENT_VERSION_ORDER, "arrived")).alias("versions"))
+
+
+def _best(versions) -> F.Column:
+    """The current version among ``versions``: greatest by the version order, NULL lowest."""
+    return F.array_max(F.transform(versions, lambda v: F.struct(*[v[c].alias(c) for c in PAYMENT_VERSION_ORDER])))
+
+
+def before_and_after(updated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(previous current rows, new current rows) of the payments a micro-batch touched."""
+    batch_time = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    staged = updated.select("payment_id", "versions", batch_time.alias("__now"))
+    after = staged.select("payment_id", _best(F.col("versions")).alias("__v"))
+    before = staged.select("payment_id", _best(F.filter("versions", lambda v: v["arrived"] < F.col("__now")))
+                           .alias("__v")).filter(F.col("__v").isNotNull())
+
+    def rows(df):
+        return df.select("payment_id", *[F.col("__v")[c].alias(c) for c in PAYMENT_VERSION_ORDER])
+    return rows(before), rows(after)
 
 
 def _signed(df: DataFrame, keys: list[str], sign: int) -> DataFrame:
@@ -27,26 +59,16 @@ def _signed(df: DataFrame, keys: list[str], sign: int) -> DataFrame:
 
 def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
                       keyed: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function maintaining (keys, n, amount) totals over current payments.
+    """A ``foreachBatch`` function over updated payment versions maintaining (keys, n, amount).
 
     ``keyed`` maps payment rows to rows carrying ``keys`` and ``amount`` (it may drop
     payments that have no key, such as payments of no rental).
     """
-    log = BatchLog(spark, root)
     totals = VersionedTable(spark, root, "totals")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Sorted by id, so later merges can skip row groups by their min/max statistics.
-        log.write(batch.sortWithinPartitions("payment_id"), batch_id)
-        fresh = spark.read.parquet(f"{log.path}/v={batch_id}")
-        ids = fresh.select("payment_id").distinct()
-        before = log.read_before(batch_id)
-        if before is not None:
-            earlier = current_payments(before.join(ids, "payment_id", "left_semi"))
-            merged = current_payments(earlier.unionByName(fresh))
-            delta = _signed(keyed(merged), keys, 1).unionByName(_signed(keyed(earlier), keys, -1))
-        else:
-            delta = _signed(keyed(current_payments(fresh)), keys, 1)
+    def apply(updated: DataFrame, batch_id: int) -> None:
+        before, after = before_and_after(updated)
+        delta = _signed(keyed(after), keys, 1).unionByName(_signed(keyed(before), keys, -1))
         prev = totals.read_latest(batch_id)
         if prev is not None:
             delta = delta.unionByName(prev.select(*keys, "n", "amount"))
@@ -57,7 +79,8 @@ def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
 
 
 def _run(stream: DataFrame, apply, checkpoint: str, trigger: dict | None):
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = payment_versions(stream).writeStream.outputMode("update").foreachBatch(apply) \
+        .option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
     if (trigger or {"availableNow": True}).get("availableNow") or (trigger or {}).get("once"):
