@@ -8,3 +8,5 @@ from relspark.sources.tables import (
     read_stream,
     read_table,
 )
+
+__all__ = ["RENTAL_TABLES", "TABLE_SPECS", "RentalTables", "TableSpec", "read_stream", "read_table"]

@@ -63,7 +63,6 @@ def test_normalize_special_features(spark, folder):
 
 
 def test_sentence_case_names(spark):
-    from pyspark.sql import functions as F
     from relspark.functions.columns import sentence_case
     # Names made up for the test.
     df = spark.createDataFrame([("ANNA LISE",), ("O'REILLY",), ("ÉLODIE",), (" MÜLLER",), ("",), (None,)], "n string")
