@@ -199,12 +199,12 @@ def if_else(cond, a, b, dtype: str = "string") -> Column:
 
 
 def byte_length(c) -> Column:
-    """Length in bytes of the UTF-8 text (``LENGTH`` in the source dialect counts bytes)."""
+    """Length in bytes of the UTF-8 text, as SQL dialects whose LENGTH counts bytes report it."""
     return F.octet_length(col(c))
 
 
 def substr_1(c, pos: int, n: int | None = None) -> Column:
-    """1-based substring; position 0 gives '' as in the source dialect (Spark would treat it as 1)."""
+    """1-based substring; position 0 gives '' (Spark alone would treat it as 1)."""
     if pos == 0:
         return F.when(col(c).isNull(), F.lit(None)).otherwise(F.lit(""))
     return F.substring(col(c), pos, n if n is not None else 1 << 30)

@@ -1,8 +1,8 @@
 """Routines of the rental business, each run for all ids at once.
 
-A routine that the original schema calls once per id (a balance, a stock check)
-is expressed here as one set-based query over every id; asking about one id is
-a filter on that result.
+A routine that a database would call once per id (a balance, a stock check) is
+expressed here as one set-based query over every id; asking about one id is a
+filter on that result.
 """
 
 from __future__ import annotations
