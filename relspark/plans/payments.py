@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from relspark.functions.columns import month_name, year_month
 from relspark.operators.aggregates import latest_per_key, share_of_total
+from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables
 
 # Which delivery of a payment is current: latest last_update, then the tie-breakers.
@@ -27,21 +28,17 @@ def current_payments(payment: DataFrame) -> DataFrame:
     return latest_per_key(payment, "payment_id", PAYMENT_VERSION_ORDER)
 
 
-def merge_payment_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged payment table: one current row per payment id."""
-    return current_payments(RentalTables(spark, base_dir).payment)
+def merge_payment_deliveries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge repeated and corrected deliveries into one current row per payment id and write the table.
 
-
-def write_merged_payments(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Merge the deliveries and write the merged table to ``out_path``; returns the written table.
-
-    The output is clustered by ``payment_id`` so that later merges and joins on the id
-    read sorted, skippable row groups.
+    The merged table is clustered by ``payment_id`` (range partitions, sorted within),
+    so later merges and joins on the id read sorted, skippable row groups. Merging the
+    written table again, or with a delivery appended twice, gives the same rows.
     """
-    merged = merge_payment_deliveries(spark, base_dir)
-    merged.repartitionByRange("payment_id").sortWithinPartitions("payment_id") \
-        .write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    merged = current_payments(RentalTables(spark, base_dir).payment)
+    path = out_dir.rstrip("/") if out_dir else fresh_path(spark, "payment")
+    merged.repartitionByRange("payment_id").sortWithinPartitions("payment_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def payments_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

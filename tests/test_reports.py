@@ -1,5 +1,7 @@
 """Reports and payment summaries against independently written DuckDB SQL."""
 
+import os
+
 import pytest
 
 from relspark.plans import insights, payments, views
@@ -25,6 +27,34 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, job, sql, folder):
-    import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, base), base, sql)
+
+
+def test_merge_is_idempotent(spark, tmp_path):
+    import shutil
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    once = payments.merge_payment_deliveries(spark, folder, str(tmp_path / "once"))
+    again_dir = tmp_path / "again"
+    again_dir.mkdir()
+    once.unionByName(once).write.parquet(str(again_dir / "payment.parquet"))
+    twice = payments.merge_payment_deliveries(spark, str(again_dir), str(tmp_path / "twice"))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    doubled = tmp_path / "doubled"
+    doubled.mkdir()
+    shutil.copy(os.path.join(folder, "payment.parquet"), doubled / "payment-a.parquet")
+    raw = spark.read.parquet(os.path.join(folder, "payment.parquet"))
+    raw.unionByName(raw).write.parquet(str(doubled / "payment.parquet"))
+    thrice = payments.merge_payment_deliveries(spark, str(doubled), str(tmp_path / "thrice"))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, thrice.collect()))
+
+
+def test_monthly_rewardees_agree_with_rewards_report(spark):
+    from relspark.plans import routines
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    monthly = routines.monthly_rewardees(spark, folder)
+    for month, as_of in [("2024-06", "2024-07-15 00:00:00"), ("2020-02", "2020-03-01 00:00:00"),
+                         ("2019-12", "2020-01-31 23:59:59")]:
+        want = {r.customer_id for r in routines.rewards_report(spark, folder, as_of=as_of).collect()}
+        got = {r.customer_id for r in monthly.filter(f"month = '{month}'").collect()}
+        assert got == want
