@@ -10,20 +10,35 @@ from relspark.functions.columns import days_between
 from relspark.sources.tables import RentalTables
 
 
+def top_within_groups(df: DataFrame, group: str, item: str, score: str, top: int, buckets: int = 64) -> DataFrame:
+    """Rows whose ``rank`` by ``score`` (descending, ties share a rank) within ``group`` is at most ``top``.
+
+    Exact and safe for a hot group: rows are first ranked within (group, hash bucket of
+    the item), keeping each bucket's top; a row in the group's top has fewer than
+    ``top`` rows above it in the whole group, so it survives its bucket with the same
+    rank among survivors. The final window sees at most ``top * buckets`` rows per group.
+    """
+    bucket = F.pmod(F.xxhash64(item), F.lit(buckets))
+    order = F.desc(score)
+    local = df.withColumn("__b", bucket).withColumn(
+        "__r", F.rank().over(Window.partitionBy(group, "__b").orderBy(order)))
+    candidates = local.filter(F.col("__r") <= top).drop("__b", "__r")
+    ranked = candidates.withColumn("rank", F.rank().over(Window.partitionBy(group).orderBy(order)).cast("int"))
+    return ranked.filter(F.col("rank") <= top)
+
+
 def top_films_by_store(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` most rented films of each store, with their rank (ties share a rank).
 
-    Rentals are counted per (store, film) first, so the ranking window runs over one
-    row per film and store, never over the rental facts; a large store only means a
-    longer list of films in its window.
+    Rentals are counted per (store, film) first; the ranking then runs as an exact
+    two-stage top-k, so a store holding most films never lands in one task.
     """
     db = RentalTables(spark, base_dir)
     rentals = db.rental.select("rental_id", "inventory_id").distinct()
     counts = rentals.join(db.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id") \
         .groupBy("store_id", "film_id").agg(F.count(F.lit(1)).alias("rentals"))
-    ranked = counts.withColumn("rank", F.rank().over(
-        Window.partitionBy("store_id").orderBy(F.desc("rentals"))).cast("int"))
-    return ranked.filter(F.col("rank") <= top).join(db.film.select("film_id", "title"), "film_id", "left") \
+    ranked = top_within_groups(counts, "store_id", "film_id", "rentals", top)
+    return ranked.join(db.film.select("film_id", "title"), "film_id", "left") \
         .select("store_id", "rank", "film_id", "title", "rentals")
 
 

@@ -50,3 +50,17 @@ def test_monthly_shares_add_up(spark, folder):
     rows = payments.monthly_payment_share(spark, base(folder)).collect()
     total = sum(r.pct_of_total for r in rows)
     assert abs(total - decimal.Decimal(100)) <= decimal.Decimal("0.01") * len(rows)
+
+
+@pytest.mark.parametrize("top,buckets", [(1, 1), (3, 2), (10, 64), (5, 7)])
+def test_two_stage_top_k_is_exact(spark, top, buckets):
+    from pyspark.sql.window import Window
+    from relspark.plans.insights import top_within_groups
+    # Scores made up for the test: one hot group, many ties.
+    rows = [(1 if i % 3 else 2, i, (i * 7919) % 13) for i in range(600)]
+    df = spark.createDataFrame(rows, "g long, item long, score long")
+    got = sorted(tuple(r) for r in top_within_groups(df, "g", "item", "score", top, buckets)
+                 .select("g", "item", "score", "rank").collect())
+    want_df = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.desc("score"))).cast("int"))
+    want = sorted(tuple(r) for r in want_df.filter(F.col("rank") <= top).collect())
+    assert got == want
