@@ -316,3 +316,29 @@ SELECT film_id, title, description, CAST(NULL AS INTEGER) AS release_year, CAST(
   CAST(NULL AS INTEGER) AS length, CAST(19.99 AS DECIMAL(5,2)) AS replacement_cost, 'G' AS rating,
   CAST(NULL AS VARCHAR) AS special_features, changed_at AS last_update
 FROM i WHERE rn = 1 AND film_id NOT IN (SELECT film_id FROM film)"""
+
+
+def _domain_sql(table: str) -> list[str]:
+    spec = TABLE_SPECS[table]
+    key = _row_key_sql(table)
+    parts = []
+    def rule(column, name, broken):
+        parts.append(f"SELECT '{table}' AS table_name, {key} AS row_key, '{column}' AS column_name, "
+                     f"'{name}' AS rule FROM {table} WHERE {broken}")
+    for c in spec.not_null:
+        rule(c, "not_null", f"{c} IS NULL")
+    for c, n in spec.max_length.items():
+        rule(c, "max_length", f"length({c}) > {n}")
+    for c, (lo, hi) in RANGES.items():
+        if c in spec.column_names:
+            rule(c, "range", f"NOT ({c} BETWEEN {lo} AND {hi})")
+    if table == "film":
+        ratings = ", ".join(f"'{r}'" for r in RATINGS)
+        rule("rating", "enum", f"upper(rating) NOT IN ({ratings.upper()})")
+        feats = ", ".join(f"'{m.lower()}'" for m in SPECIAL_FEATURES)
+        rule("special_features", "set",
+             f"len(list_filter(string_split(special_features, ','), lambda x: lower(x) NOT IN ({feats}))) > 0")
+    return parts
+
+
+CHECK_DOMAINS_SQL = "\nUNION\n".join(part for t in RENTAL_TABLES for part in _domain_sql(t))

@@ -160,3 +160,8 @@ pf AS (SELECT i.film_id, sum(c.amount) AS amount FROM cur c JOIN r ON c.rental_i
 SELECT fc.name AS category, CAST(sum(pf.amount) AS DECIMAL(18,2)) AS total_sales
 FROM pf JOIN (SELECT DISTINCT film_id, name FROM film_category) fc ON pf.film_id = fc.film_id
 GROUP BY fc.name"""
+
+NICER_BUT_SLOWER_FILM_LIST_SQL = FILM_LIST_SQL.replace(
+    "a.first_name || ' ' || a.last_name",
+    "upper(substr(a.first_name, 1, 1)) || lower(substr(a.first_name, 2)) || ' ' || "
+    "upper(substr(a.last_name, 1, 1)) || lower(substr(a.last_name, 2))")

@@ -53,3 +53,10 @@ def copies_out_stream(spark: SparkSession, base_dir: str, root: str | None = Non
     root = root or fresh_path(spark, "copies-out")
     _, out = copies_out_job(spark, base_dir, base_dir, root)
     return copies_out_result(out)
+
+
+COPIES_OUT_STREAM_SQL = """
+WITH o AS (SELECT inventory_id, arg_max(customer_id, (rental_date, rental_id)) AS customer_id,
+             max(rental_date) AS rental_date FROM rental WHERE return_date IS NULL GROUP BY 1)
+SELECT i.inventory_id, i.film_id, i.store_id, o.customer_id, o.rental_date
+FROM o JOIN inventory i ON o.inventory_id = i.inventory_id"""

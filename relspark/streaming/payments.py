@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relspark.plans.payments import PAYMENT_VERSION_ORDER, payments_with_store
+from relspark.plans.payments import CURRENT_PAYMENTS_SQL, PAYMENT_VERSION_ORDER, payments_with_store
 from relspark.plans.views import _store_labels
 from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables, read_stream
@@ -133,3 +133,17 @@ def sales_by_store_stream(spark: SparkSession, base_dir: str, root: str | None =
     root = root or fresh_path(spark, "sales-by-store")
     _, totals = sales_by_store_job(spark, base_dir, base_dir, root)
     return sales_by_store_result(spark, base_dir, totals)
+
+
+DAILY_REVENUE_STREAM_SQL = f"""WITH {CURRENT_PAYMENTS_SQL}
+SELECT CAST(payment_date AS DATE) AS day, count(*) AS payments, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue
+FROM cur GROUP BY 1"""
+
+SALES_BY_STORE_STREAM_SQL = f"""WITH {CURRENT_PAYMENTS_SQL},
+r AS (SELECT DISTINCT rental_id, inventory_id FROM rental),
+t AS (SELECT i.store_id, CAST(sum(c.amount) AS DECIMAL(18,2)) AS total_sales
+      FROM cur c JOIN r ON c.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id
+      GROUP BY i.store_id)
+SELECT t.store_id, a.city || ',' || a.country AS store, m.first_name || ' ' || m.last_name AS manager, t.total_sales
+FROM t JOIN store s ON t.store_id = s.store_id JOIN address a ON s.address_id = a.address_id
+JOIN staff m ON s.manager_staff_id = m.staff_id"""

@@ -181,3 +181,11 @@ def test_load_rejects_schema_mismatch(spark):
     os.remove(os.path.join(folder, "store.parquet"))
     with pytest.raises(SchemaMismatch):
         load_rental_tables(spark, folder)
+
+
+def test_check_domains_matches_sql_on_bad_rows(spark):
+    films = [film(1), film(2, title="X" * 129), film(3, rating="pg-13"), film(4, rating="PG13"),
+             film(5, features="Trailers,,Bloopers"), film(6, length=70000), film(7, duration=-1),
+             film(8, year=1800), film(9, rating=None, features=None, length=None), film(10, title=None)]
+    folder = copy_tables({"film": films})
+    assert_same_rows(maintenance.check_domains(spark, folder), folder, maintenance.CHECK_DOMAINS_SQL)

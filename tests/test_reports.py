@@ -13,6 +13,7 @@ CASES = [
     (views.customer_list, views.CUSTOMER_LIST_SQL),
     (views.staff_list, views.STAFF_LIST_SQL),
     (views.film_list, views.FILM_LIST_SQL),
+    (views.nicer_but_slower_film_list, views.NICER_BUT_SLOWER_FILM_LIST_SQL),
     (payments.merge_payment_deliveries, payments.MERGE_PAYMENT_DELIVERIES_SQL),
     (payments.payments_by_year, payments.PAYMENTS_BY_YEAR_SQL),
     (payments.monthly_payment_share, payments.MONTHLY_PAYMENT_SHARE_SQL),
