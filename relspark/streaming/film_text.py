@@ -1,10 +1,12 @@
 """Keep the film_text mirror in step with the film change feed read as a stream.
 
-Changes take effect in seq order whatever order or batches they arrive in. Each
-micro-batch is logged; when every seq in it is newer than all earlier ones (the
-usual case) it is applied to the previous mirror version, otherwise the mirror is
-rebuilt from the film snapshot and the whole log, so late rows land in order.
-Repeated seqs take effect once; malformed rows are set aside per batch.
+Changes take effect in seq order whatever order or batches they arrive in. Every
+micro-batch is logged, and each mirror version records the highest seq it has
+applied and the smallest seq its batch brought. A batch is applied on top of the
+newest mirror version whose applied seqs all precede every seq logged after it, by
+replaying the batches logged since that version: an in-order batch replays just
+itself, and a late row replays the short run of batches since the last version it
+does not disturb. Repeated seqs take effect once; malformed rows are set aside.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relspark.operators.changes import apply_mirror_changes, split_changes
-from relspark.session import fresh_path
+from relspark.session import fresh_path, path_exists
 from relspark.sources.tables import RentalTables, read_stream
 from relspark.streaming.state import BatchLog, VersionedTable
 
@@ -32,18 +34,23 @@ def film_text_job(spark: SparkSession, source_dir: str, tables_dir: str, root: s
         fresh = spark.read.parquet(f"{log.path}/v={batch_id}")
         _, bad = split_changes(fresh)
         rejected.write(bad, batch_id)
-        prev_v = mirror.latest_before(batch_id)
-        newest = progress.read_version(prev_v).first()["max_seq"] if prev_v is not None else None
         bounds = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        if prev_v is not None and (newest is None or (bounds["lo"] is not None and bounds["lo"] > newest)):
-            result = apply_mirror_changes(mirror.read_version(prev_v), fresh, exact)
-        else:
-            earlier = log.read_before(batch_id)
-            history = fresh if earlier is None else earlier.unionByName(fresh)
-            result = apply_mirror_changes(initial, history, exact)
-        mirror.write(result, batch_id)
-        top = max([v for v in (newest, bounds["hi"]) if v is not None], default=None)
-        progress.write(spark.createDataFrame([(top,)], "max_seq bigint"), batch_id)
+        marks = progress.table_rows(batch_id)
+        # The newest version whose applied seqs all precede every seq logged after it.
+        base_v, suffix_lo = None, bounds["lo"]
+        for v, top, lo in reversed(marks):
+            if path_exists(spark, mirror.version_path(v)) and (top is None or suffix_lo is None or top < suffix_lo):
+                base_v = v
+                break
+            if lo is not None:
+                suffix_lo = lo if suffix_lo is None else min(suffix_lo, lo)
+        base = initial if base_v is None else mirror.read_version(base_v)
+        first = 0 if base_v is None else base_v + 1
+        replay = spark.read.parquet(*[f"{log.path}/v={v}" for v in log.versions(batch_id + 1) if v >= first])
+        mirror.write(apply_mirror_changes(base, replay, exact), batch_id)
+        tops = [top for _, top, _ in marks if top is not None] + [x for x in (bounds["hi"],) if x is not None]
+        progress.write(spark.createDataFrame([(max(tops) if tops else None, bounds["lo"])],
+                                             "max_seq bigint, min_seq bigint"), batch_id)
 
     stream = read_stream(spark, source_dir, "film_changes", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint") \

@@ -37,6 +37,10 @@ class VersionedTable:
     def read_version(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.version_path(batch_id))
 
+    def table_rows(self, below: int) -> list[tuple]:
+        """(version, *values) of a one-row-per-version table, for versions before ``below``, ascending."""
+        return [(v, *self.read_version(v).first()) for v in self.versions() if v < below]
+
     def read_latest(self, below: int = 1 << 30) -> DataFrame | None:
         v = self.latest_before(below)
         return None if v is None else self.read_version(v)
@@ -52,6 +56,11 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
 
+    def versions(self, below: int) -> list[int]:
+        """Batch ids below ``below`` with a complete log folder, ascending."""
+        found = [int(n[2:]) for n in list_children(self.spark, self.path) if n.startswith("v=")]
+        return [v for v in sorted(found) if v < below and path_exists(self.spark, f"{self.path}/v={v}/_SUCCESS")]
+
     def read_before(self, batch_id: int) -> DataFrame | None:
         """All logged rows of batches before ``batch_id``, or None if there are none."""
         found = [int(n[2:]) for n in list_children(self.spark, self.path) if n.startswith("v=")]

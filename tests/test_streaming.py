@@ -102,3 +102,20 @@ def test_film_text_stream_equals_batch(spark, tables_dir):
     restore()
     _, mirror = film_text.film_text_job(spark, folder, tables_dir, root, max_files_per_trigger=1)
     assert rows(mirror.read_latest()) == rows(film_text_sync_batch(spark, tables_dir))
+
+
+def test_film_text_stream_late_rows_many_batches(spark):
+    """Eight deliveries in shuffled order, two restarts: late seqs must still land in order."""
+    base_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    paths = stage_deliveries(base_dir, "film_changes", 8, seed=3)
+    folder = os.path.dirname(paths[0])
+    aside = tempfile.mkdtemp(prefix="aside-")
+    for p in paths[3:]:
+        shutil.move(p, os.path.join(aside, os.path.basename(p)))
+    root = tempfile.mkdtemp(prefix="film-text-late-")
+    film_text.film_text_job(spark, folder, base_dir, root, max_files_per_trigger=1)
+    for batch in (paths[3:6], paths[6:]):
+        for p in batch:
+            shutil.move(os.path.join(aside, os.path.basename(p)), p)
+        _, mirror = film_text.film_text_job(spark, folder, base_dir, root, max_files_per_trigger=1)
+    assert rows(mirror.read_latest()) == rows(film_text_sync_batch(spark, base_dir))
