@@ -88,11 +88,19 @@ def recent_totals_above(spark: SparkSession, base_dir: str, as_of: str = "2024-1
     return totals.filter(F.col("total") > F.lit(threshold).cast("decimal(18,2)"))
 
 
-def rented_copy_store(db: RentalTables) -> DataFrame:
-    """rental_id -> store_id of the rented copy; rentals of missing copies drop out."""
-    rentals = db.rental.select("rental_id", "inventory_id").distinct()
-    return rentals.join(db.inventory.select("inventory_id", "store_id"), "inventory_id").select(
-        "rental_id", "store_id")
+def rental_copies(db: RentalTables) -> DataFrame:
+    """One row per rental_id with its copy (repeated deliveries of a rental are copies).
+
+    Aggregated by rental_id, so the result is already hash-partitioned on the key the
+    payments join on: only the payment side moves for that join.
+    """
+    return db.rental.groupBy("rental_id").agg(F.min("inventory_id").alias("inventory_id"))
+
+
+def payments_with_copy(db: RentalTables, payments: DataFrame | None = None) -> DataFrame:
+    """Current payments with the rented copy's inventory_id; NULL or dangling rental_ids drop out."""
+    cur = payments if payments is not None else current_payments(db.payment)
+    return cur.filter(F.col("rental_id").isNotNull()).join(rental_copies(db), "rental_id")
 
 
 def payments_with_store(db: RentalTables, payments: DataFrame | None = None) -> DataFrame:
@@ -100,8 +108,7 @@ def payments_with_store(db: RentalTables, payments: DataFrame | None = None) ->
 
     Payments with a NULL or dangling rental_id, and rentals of missing copies, drop out.
     """
-    cur = payments if payments is not None else current_payments(db.payment)
-    return cur.filter(F.col("rental_id").isNotNull()).join(rented_copy_store(db), "rental_id")
+    return payments_with_copy(db, payments).join(db.inventory.select("inventory_id", "store_id"), "inventory_id")
 
 
 def store_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:

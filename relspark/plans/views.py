@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relspark.functions.columns import CI_AI, full_name, sentence_case
 from relspark.operators.aggregates import ordered_concat
-from relspark.plans.payments import CURRENT_PAYMENTS_SQL, current_payments, payments_with_store
+from relspark.plans.payments import CURRENT_PAYMENTS_SQL, payments_with_copy, payments_with_store
 from relspark.sources.tables import RentalTables
 
 def _address_columns():
@@ -95,9 +95,7 @@ def sales_by_film_category(spark: SparkSession, base_dir: str) -> DataFrame:
     Payments are summed per film first, so the category bridge joins one row per film.
     """
     db = RentalTables(spark, base_dir)
-    rentals = db.rental.select("rental_id", "inventory_id").distinct()
-    per_film = current_payments(db.payment).filter(F.col("rental_id").isNotNull()) \
-        .join(rentals, "rental_id").join(db.inventory.select("inventory_id", "film_id"), "inventory_id") \
+    per_film = payments_with_copy(db).join(db.inventory.select("inventory_id", "film_id"), "inventory_id") \
         .groupBy("film_id").agg(F.sum("amount").alias("amount"))
     cats = db.film_category.select("film_id", F.col("name").alias("category")).distinct()
     out = per_film.join(cats, "film_id").groupBy("category").agg(
