@@ -47,7 +47,7 @@ class VersionedTable:
 
 
 class BatchLog:
-    """Append-only log of raw batch rows, one partition per batch id (rewritten on replay)."""
+    """Append-only log of raw batch rows, one folder per batch id (rewritten on replay)."""
 
     def __init__(self, spark: SparkSession, root: str, name: str = "log"):
         self.spark = spark
@@ -60,12 +60,3 @@ class BatchLog:
         """Batch ids below ``below`` with a complete log folder, ascending."""
         found = [int(n[2:]) for n in list_children(self.spark, self.path) if n.startswith("v=")]
         return [v for v in sorted(found) if v < below and path_exists(self.spark, f"{self.path}/v={v}/_SUCCESS")]
-
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """All logged rows of batches before ``batch_id``, or None if there are none."""
-        found = [int(n[2:]) for n in list_children(self.spark, self.path) if n.startswith("v=")]
-        versions = [v for v in sorted(found)
-                    if v < batch_id and path_exists(self.spark, f"{self.path}/v={v}/_SUCCESS")]
-        if not versions:
-            return None
-        return self.spark.read.parquet(*[f"{self.path}/v={v}" for v in versions])
