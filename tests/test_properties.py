@@ -64,3 +64,18 @@ def test_two_stage_top_k_is_exact(spark, top, buckets):
     want_df = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.desc("score"))).cast("int"))
     want = sorted(tuple(r) for r in want_df.filter(F.col("rank") <= top).collect())
     assert got == want
+
+
+def test_other_ids_within_groups(spark):
+    from relspark.operators.relational import other_ids
+    # Ids made up for the test: repeats, a NULL id and a group of one.
+    rows = [(1, 10), (1, 2), (1, 2), (1, None), (2, 7), (3, 5), (3, 30)]
+    df = spark.createDataFrame(rows, "g long, id long")
+    def key(r):
+        return (r[0], r[1] is None, r[1] or 0)
+    got = sorted(((r.g, r.id, r.other_ids) for r in other_ids(df, "id", within="g").collect()), key=key)
+    assert got == sorted([(1, 10, "2,2"), (1, 2, "10"), (1, 2, "10"), (1, None, None), (2, 7, None),
+                          (3, 5, "30"), (3, 30, "5")], key=key)
+    flat = sorted((r.id, r.other_ids) for r in other_ids(df.drop("g"), "id").collect()
+                  if r.id is not None)
+    assert flat[0] == (2, "5,7,10,30") and flat[-1] == (30, "2,2,5,7,10")
