@@ -58,13 +58,16 @@ def _signed(df: DataFrame, keys: list[str], sign: int) -> DataFrame:
 
 
 def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
-                      keyed: Callable[[DataFrame], DataFrame]):
+                      keyed: Callable[[DataFrame], DataFrame],
+                      present: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function over updated payment versions maintaining (keys, n, amount).
 
     ``keyed`` maps payment rows to rows carrying ``keys`` and ``amount`` (it may drop
-    payments that have no key, such as payments of no rental).
+    payments that have no key, such as payments of no rental). ``present`` turns the
+    totals into the output table, which is written after each batch as ``result``.
     """
     totals = VersionedTable(spark, root, "totals")
+    result = VersionedTable(spark, root, "result")
 
     def apply(updated: DataFrame, batch_id: int) -> None:
         before, after = before_and_after(updated)
@@ -74,8 +77,10 @@ def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
             delta = delta.unionByName(prev.select(*keys, "n", "amount"))
         new = delta.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
         totals.write(new.filter(F.col("n") != 0), batch_id)
+        if present is not None:
+            result.write(present(totals.read_version(batch_id)), batch_id)
 
-    return apply, totals
+    return apply, result
 
 
 def _run(stream: DataFrame, apply, checkpoint: str, trigger: dict | None):
@@ -88,26 +93,29 @@ def _run(stream: DataFrame, apply, checkpoint: str, trigger: dict | None):
     return query
 
 
+def _daily_present(totals: DataFrame) -> DataFrame:
+    return totals.select("day", F.col("n").alias("payments"), F.col("amount").alias("revenue"))
+
+
 def daily_revenue_job(spark: SparkSession, source_dir: str, root: str, trigger: dict | None = None,
                       max_files_per_trigger: int | None = None):
-    """Start the daily revenue stream over ``source_dir``; returns (query, totals table)."""
+    """Start the daily revenue stream over ``source_dir``; returns (query, output table)."""
     def keyed(df):
         return df.select(F.to_date("payment_date").alias("day"), "amount")
-    apply, totals = make_totals_batch(spark, root, ["day"], keyed)
+    apply, result = make_totals_batch(spark, root, ["day"], keyed, _daily_present)
     stream = read_stream(spark, source_dir, "payment", max_files_per_trigger)
-    return _run(stream, apply, f"{root}/checkpoint", trigger), totals
+    return _run(stream, apply, f"{root}/checkpoint", trigger), result
 
 
-def daily_revenue_result(totals: VersionedTable) -> DataFrame:
-    t = totals.read_latest()
-    return t.select("day", F.col("n").alias("payments"), F.col("amount").alias("revenue"))
+def daily_revenue_result(result: VersionedTable) -> DataFrame:
+    return result.read_latest()
 
 
 def daily_revenue_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Daily payment count and revenue, maintained as payments stream in; returns the current table."""
     root = root or fresh_path(spark, "daily-revenue")
-    _, totals = daily_revenue_job(spark, base_dir, root)
-    return daily_revenue_result(totals)
+    _, result = daily_revenue_job(spark, base_dir, root)
+    return daily_revenue_result(result)
 
 
 def sales_by_store_job(spark: SparkSession, source_dir: str, tables_dir: str, root: str,
@@ -117,22 +125,24 @@ def sales_by_store_job(spark: SparkSession, source_dir: str, tables_dir: str, ro
 
     def keyed(df):
         return payments_with_store(db, payments=df).select("store_id", "amount")
-    apply, totals = make_totals_batch(spark, root, ["store_id"], keyed)
+
+    def present(totals):
+        per_store = totals.select("store_id", F.col("amount").alias("total_sales"))
+        return _store_labels(db, per_store).select("store_id", "store", "manager", "total_sales")
+    apply, result = make_totals_batch(spark, root, ["store_id"], keyed, present)
     stream = read_stream(spark, source_dir, "payment", max_files_per_trigger)
-    return _run(stream, apply, f"{root}/checkpoint", trigger), totals
+    return _run(stream, apply, f"{root}/checkpoint", trigger), result
 
 
-def sales_by_store_result(spark: SparkSession, tables_dir: str, totals: VersionedTable) -> DataFrame:
-    db = RentalTables(spark, tables_dir)
-    per_store = totals.read_latest().select("store_id", F.col("amount").alias("total_sales"))
-    return _store_labels(db, per_store).select("store_id", "store", "manager", "total_sales")
+def sales_by_store_result(spark: SparkSession, tables_dir: str, result: VersionedTable) -> DataFrame:
+    return result.read_latest()
 
 
 def sales_by_store_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store sales totals kept current as payments stream in; returns the current table."""
     root = root or fresh_path(spark, "sales-by-store")
-    _, totals = sales_by_store_job(spark, base_dir, base_dir, root)
-    return sales_by_store_result(spark, base_dir, totals)
+    _, result = sales_by_store_job(spark, base_dir, base_dir, root)
+    return sales_by_store_result(spark, base_dir, result)
 
 
 DAILY_REVENUE_STREAM_SQL = f"""WITH {CURRENT_PAYMENTS_SQL}
