@@ -138,3 +138,55 @@ def test_hand_made_feed(spark):
     assert strict == [(2, "BETA", "now set"), (11, "ALPHA", "a2"), (50, "NEW", "n")]
     remap = sorted(tuple(r) for r in maintenance.film_id_remap(spark, folder).collect())
     assert remap == [(1, 11, 2), (2, 2, 0), (3, None, 0)]
+
+
+
+
+def _feed_strategy():
+    """Random feeds within the tables' promises: moves and inserts target ids never used before."""
+    from hypothesis import strategies as st
+    text = st.sampled_from(["A", "a", "B", None])
+    step = st.tuples(st.sampled_from(["insert", "update", "move", "delete", "INSERT", None]),
+                     st.integers(min_value=1, max_value=8), text, text, st.booleans())
+    return st.lists(step, min_size=1, max_size=12)
+
+
+def build_feed(steps):
+    fresh, rows = 20, []
+    for op, at, title, desc, with_before in steps:
+        if op in ("insert", "INSERT"):
+            rows.append((op, None, ft(fresh, title, desc)))
+            fresh += 1
+        elif op == "move":
+            rows.append(("update", ft(at, "A", "a"), ft(fresh, title, desc)))
+            fresh += 1
+        elif op == "update":
+            rows.append(("update", ft(at, "A", "a"), ft(at, title, desc)))
+        elif op == "delete":
+            rows.append(("delete", ft(at, "A", "a") if with_before else None, None))
+        else:
+            rows.append((None, ft(at, title, desc), None))
+    return rows
+
+
+def test_random_feeds_match_replay(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(steps=_feed_strategy(), order=st.randoms(use_true_random=False))
+    def check(steps, order):
+        changes = [(i + 1, op, b, a) for i, (op, b, a) in enumerate(build_feed(steps))]
+        changes += [changes[0]]                      # a repeated seq
+        order.shuffle(changes)                        # arrival order differs from seq order
+        folder = tempfile.mkdtemp(prefix="feed-")
+        films = [(1, "A", "a"), (2, "B", None), (3, "a", "A")]
+        write_feed(folder, films, changes)
+        film_rows = [{"film_id": f, "title": t, "description": d} for f, t, d in films]
+        change_rows = [{"seq": s, "op": op, "before": b, "after": a} for s, op, b, a in changes]
+        for exact in (False, True):
+            got = sorted(tuple(r) for r in maintenance.film_text_sync_batch(spark, folder, exact).collect())
+            assert got == replay_mirror(film_rows, change_rows, exact)
+        got = sorted(tuple(r) for r in maintenance.film_id_remap(spark, folder).collect())
+        assert got == replay_remap(film_rows, change_rows)
+    check()
