@@ -64,7 +64,8 @@ def domain_rules(table: str) -> list:
 
 
 def domain_violations(db: RentalTables) -> DataFrame:
-    return union_all(*[I.check_domains(db[t], t, row_key(t), domain_rules(t)) for t in RENTAL_TABLES])
+    return union_all(*[I.check_domains(db[t], t, row_key(t), domain_rules(t), distinct=False)
+                       for t in RENTAL_TABLES]).distinct()
 
 
 def check_domains(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reference_violations(db: RentalTables) -> DataFrame:
-    return union_all(*[I.check_foreign_key(db[c], c, col, row_key(c), db[p], pcol)
-                       for c, col, p, pcol in FOREIGN_KEYS])
+    return union_all(*[I.check_foreign_key(db[c], c, col, row_key(c), db[p], pcol, distinct=False)
+                       for c, col, p, pcol in FOREIGN_KEYS]).distinct()
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
