@@ -61,6 +61,33 @@ def late_returns_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("late_share", F.round(F.col("late") / F.col("returned"), 4))
 
 
+def customer_retention_by_cohort(spark: SparkSession, base_dir: str, horizons=(3, 6, 12)) -> DataFrame:
+    """Per signup month: renters, and the share still renting 3, 6 and 12 months after signing up.
+
+    A renter is retained at ``h`` months if some rental of theirs is dated on or after
+    create_date plus ``h`` months. The latest rental per customer is one partial
+    aggregate, so a customer with a large share of all rentals stays cheap.
+    """
+    db = RentalTables(spark, base_dir)
+    last = db.rental.groupBy("customer_id").agg(F.max("rental_date").alias("__last"))
+    renters = db.renter.select("customer_id", "create_date").join(last, "customer_id", "left")
+    # Interval arithmetic keeps the signup's time of day (add_months would drop it).
+    kept = [F.avg((F.coalesce(F.col("__last") >= F.col("create_date") + F.expr(f"INTERVAL {int(h)} MONTH"),
+                              F.lit(False))).cast("int")).alias(f"retained_{h}m") for h in horizons]
+    out = renters.groupBy(F.date_format("create_date", "yyyy-MM").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("renters"), *kept)
+    return out.select("cohort", "renters", *[F.round(f"retained_{h}m", 4).alias(f"retained_{h}m") for h in horizons])
+
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = """
+WITH l AS (SELECT customer_id, max(rental_date) AS last FROM rental GROUP BY 1),
+r AS (SELECT c.customer_id, c.create_date, l.last FROM renter c LEFT JOIN l ON c.customer_id = l.customer_id)
+SELECT strftime(create_date, '%Y-%m') AS cohort, count(*) AS renters,
+  round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 3 MONTH, false) THEN 1 ELSE 0 END), 4) AS retained_3m,
+  round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 6 MONTH, false) THEN 1 ELSE 0 END), 4) AS retained_6m,
+  round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 12 MONTH, false) THEN 1 ELSE 0 END), 4) AS retained_12m
+FROM r GROUP BY 1"""
+
 TOP_FILMS_BY_STORE_SQL = """
 WITH c AS (SELECT i.store_id, i.film_id, count(*) AS rentals
            FROM (SELECT DISTINCT rental_id, inventory_id FROM rental) r

@@ -22,6 +22,7 @@ CASES = [
     (payments.store_monthly_revenue, payments.STORE_MONTHLY_REVENUE_SQL),
     (insights.top_films_by_store, insights.TOP_FILMS_BY_STORE_SQL),
     (insights.late_returns_by_category, insights.LATE_RETURNS_BY_CATEGORY_SQL),
+    (insights.customer_retention_by_cohort, insights.CUSTOMER_RETENTION_BY_COHORT_SQL),
 ]
 
 
