@@ -79,6 +79,41 @@ def customer_retention_by_cohort(spark: SparkSession, base_dir: str, horizons=(3
     return out.select("cohort", "renters", *[F.round(f"retained_{h}m", 4).alias(f"retained_{h}m") for h in horizons])
 
 
+def store_rental_utilisation(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Per store and day: copies out at the end of the day, the store's copies, and the share out.
+
+    A copy is out on day d if one of its rentals started on or before d and was not
+    returned by the end of d (open rentals count up to ``as_of``). Each rental expands
+    to its days out (a narrow explode); copies are counted per (store, day) with partial
+    aggregation, so a large store never gathers its rentals in one task.
+    """
+    db = RentalTables(spark, base_dir)
+    end = F.to_date(F.lit(as_of))
+    rentals = db.rental.filter(F.col("return_date").isNull() | (F.col("return_date") >= F.col("rental_date"))) \
+        .select("inventory_id", F.to_date("rental_date").alias("__from"),
+                F.coalesce(F.date_sub(F.to_date("return_date"), 1), end).alias("__to")).distinct()
+    days = rentals.filter(F.col("__from") <= F.least(F.col("__to"), end)).select(
+        "inventory_id", F.explode(F.sequence("__from", F.least(F.col("__to"), end))).alias("day"))
+    inventory = db.inventory.select("inventory_id", "store_id")
+    out = days.join(inventory, "inventory_id").select("store_id", "day", "inventory_id").distinct() \
+        .groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("copies_out"))
+    stock = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    return out.join(stock, "store_id").select(
+        "store_id", "day", "copies_out", "copies", F.round(F.col("copies_out") / F.col("copies"), 4).alias("share_out"))
+
+
+STORE_RENTAL_UTILISATION_SQL = """
+WITH r AS (SELECT DISTINCT inventory_id, CAST(rental_date AS DATE) AS d_from,
+             coalesce(CAST(return_date AS DATE) - 1, DATE '2024-12-31') AS d_to
+           FROM rental WHERE return_date IS NULL OR return_date >= rental_date),
+d AS (SELECT inventory_id, unnest(generate_series(d_from, least(d_to, DATE '2024-12-31'), INTERVAL 1 DAY)) AS day
+      FROM r WHERE d_from <= least(d_to, DATE '2024-12-31')),
+o AS (SELECT i.store_id, CAST(d.day AS DATE) AS day, count(DISTINCT d.inventory_id) AS copies_out
+      FROM d JOIN inventory i ON d.inventory_id = i.inventory_id GROUP BY 1, 2),
+s AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY 1)
+SELECT o.store_id, o.day, o.copies_out, s.copies, round(o.copies_out / s.copies, 4) AS share_out
+FROM o JOIN s ON o.store_id = s.store_id"""
+
 CUSTOMER_RETENTION_BY_COHORT_SQL = """
 WITH l AS (SELECT customer_id, max(rental_date) AS last FROM rental GROUP BY 1),
 r AS (SELECT c.customer_id, c.create_date, l.last FROM renter c LEFT JOIN l ON c.customer_id = l.customer_id)

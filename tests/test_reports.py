@@ -23,6 +23,7 @@ CASES = [
     (insights.top_films_by_store, insights.TOP_FILMS_BY_STORE_SQL),
     (insights.late_returns_by_category, insights.LATE_RETURNS_BY_CATEGORY_SQL),
     (insights.customer_retention_by_cohort, insights.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    (insights.store_rental_utilisation, insights.STORE_RENTAL_UTILISATION_SQL),
 ]
 
 
