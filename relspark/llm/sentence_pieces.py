@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from relspark.llm.corpus import read_documents, ship_library
@@ -30,7 +32,9 @@ BLANK_MARK = "▁"
 WORDS = re.compile(f"{BLANK_MARK}*[^{BLANK_MARK}]+|{BLANK_MARK}+")
 #: Most models' pieces don't mix letters, digits and other characters either.
 RUNS = re.compile(rf"{BLANK_MARK}*(?:[^\W\d_]+|\d|_+|[^\w{BLANK_MARK}]+)|{BLANK_MARK}+")
-STABLE_PAIRS = 1_000_000
+STABLE_PAIRS = 300_000
+#: Texts that a worker holds with their ids at a time.
+TEXTS_AT_ONCE = 256
 
 
 class PieceTransducer:
@@ -133,13 +137,18 @@ def encode_pieces(texts: DataFrame, model_file: str, text: str = "text") -> Data
     texts.sparkSession.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
 
-    def run(column: pd.Series) -> pd.DataFrame:
-        model = transducer(name)
-        ids = [model.encode(t or "") for t in column]
-        return pd.DataFrame({"ids": ids, "decoded": [model.decode(i) for i in ids]})
+    at = texts.columns.index(text)
 
-    coded = F.pandas_udf(run, "ids array<int>, decoded string")
-    return texts.withColumn("_coded", coded(F.col(text))).select("*", "_coded.ids", "_coded.decoded").drop("_coded")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = transducer(name)
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(first, TEXTS_AT_ONCE)
+                ids = [model.encode(t or "").astype(np.int32) for t in some.column(at).to_pylist()]
+                more = pa.array(ids, pa.list_(pa.int32())), pa.array([model.decode(i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*some.columns, *more], [*some.schema.names, "ids", "decoded"])
+
+    return texts.mapInArrow(run, T.StructType(texts.schema.fields).add("ids", "array<int>").add("decoded", "string"))
 
 
 def piece_ids(docs: DataFrame, model_file: str | None = None) -> DataFrame:

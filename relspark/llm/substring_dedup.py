@@ -1,6 +1,6 @@
 """Repeated passages by prefix-free parsing.
 
-A rolling hash over 16 bytes triggers the ends of phrases: each string of 50 bytes belongs to the
+A rolling hash over 20 bytes triggers the ends of phrases: each string of 50 bytes belongs to the
 smallest hash inside it, and neighbouring strings with the same one form a phrase, with the bytes they
 reach over. Phrases overlap, so every 50-byte string lies within one phrase, and equal strings lie in
 phrases with the same trigger wherever they occur. The corpus therefore reduces to a dictionary of
@@ -25,7 +25,7 @@ from relspark.llm.corpus import read_documents, ship_library, whole_text
 LENGTH = 50
 GROUP_DOCUMENTS = 1000
 BYTES_AT_ONCE = 1 << 20
-MOST_STRINGS = 32  # in a phrase, so that its first and last string cover it
+MOST_STRINGS = LENGTH  # in a phrase, so that its first and last string cover it
 
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                   0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)]
@@ -47,11 +47,11 @@ def strings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size *= 2
     count = len(data) - LENGTH + 1
     content = mixed((hashes[32][:count] * FACTORS[1] + hashes[16][32:32 + count]) * FACTORS[2] + hashes[2][48:48 + count])
-    least, reach = hashes[16], 1
-    while reach < 32:
+    least, reach = mixed(hashes[16][:len(data) - 19] * FACTORS[1] + hashes[4][16:]), 1
+    while reach < 16:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
-    return np.minimum(least[:count], least[3:3 + count]), content
+    return np.minimum(least[:count], least[15:15 + count]), content  # of 31 places in each string
 
 
 def phrases(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,6 +118,8 @@ def hashes(blobs: pd.Series, kind: str = "<u8") -> np.ndarray:
 def tell(sent: pd.DataFrame) -> pd.DataFrame:
     """What each group should know: its contents that earlier groups have, and its new ones whose trigger has others too."""
     trigger, content = hashes(sent["triggers"], "<u4"), hashes(sent["contents"])
+    if not len(trigger):  # strings, which only compare with their equals
+        trigger = content.astype("<u4")
     part = np.repeat(sent["part"].to_numpy(np.int64), sent["contents"].map(len) // 8)
     order = np.lexsort((part, content, trigger))
     trigger, content, part = trigger[order], content[order], part[order]
@@ -157,7 +159,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
             return dealt(part[0], np.empty(0, np.uint64), np.empty(0, np.uint64), buckets)
         _, _, content = Group(own).open_strings(hashes(told["seen"]), hashes(told["shared"]))
         content = np.unique(content)
-        return dealt(part[0], content, content, buckets)
+        return dealt(part[0], content, content, buckets).assign(triggers=b"")
 
     def cut(part: tuple, own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         group = Group(own)

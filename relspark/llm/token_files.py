@@ -32,9 +32,9 @@ BLOCK = 128
 HELD = 0.95
 SEGMENT_IDS = 1 << 19
 
-#: Places where the tokenizer always parts a text: around blanks and line ends, and between a word and a
-#: full stop or comma after it.
-WORDS = re.compile(r"[^\W\d_]+(?=[ \n.,])|[^ \n]+")
+#: Places where the tokenizer always parts a text: around blanks and line ends, and between a word and the
+#: punctuation after it.
+WORDS = re.compile(r"[^\W\d_]+(?=[ \n.,*#$%&!?;:()])|[^ \n]+")
 
 SEGMENT = "part int, segment int, n_ids long, doc_ids array<bigint>, lengths array<int>, blocks binary"
 

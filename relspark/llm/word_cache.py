@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 #: Words that a worker remembers; the cache starts afresh beyond.
-CACHED_WORDS = 750_000
+CACHED_WORDS = 500_000
 
 
 class WordCache:
