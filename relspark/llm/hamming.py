@@ -3,13 +3,15 @@
 A table keeps some bits of every fingerprint; fingerprints that agree there share a
 bucket and are compared. A family of masks is complete when every pair within the
 radius agrees on the kept bits of at least one mask. Buckets too large to compare in
-one piece are dealt out again by masks over the bits that they leave free, so no
-bucket is ever capped, and the bits run out before a bucket can stay large.
+one piece are dealt out again by further masks, on top of the bits that they agree on
+already, so no bucket is ever capped, and the bits run out before one can stay large.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,9 +23,9 @@ from relspark.session import checkpoint_root
 
 #: Distinct fingerprints that one task compares at once.
 BUCKET = 4096
-ALL_BITS = (1 << 64) - 1
 
-Masks = Callable[[int, int], list[int]]
+#: A complete family of masks for fingerprints whose bits come in the given order, and a radius.
+Masks = Callable[[list[int], int], list[int]]
 
 
 def signed(bits: int) -> int:
@@ -31,8 +33,12 @@ def signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def positions(bits: int) -> list[int]:
-    return [i for i in range(64) if bits >> i & 1]
+def bit_order(level: int) -> list[int]:
+    """The 64 bit positions, in another order for each level."""
+    order = list(range(64))
+    if level:
+        random.Random(level).shuffle(order)
+    return order
 
 
 def hex_digits(fingerprint: Column) -> Column:
@@ -57,8 +63,7 @@ def links_within(fingerprints: DataFrame, radius: int, masks: Masks, column: str
                  bucket: int = BUCKET) -> DataFrame:
     """Links (a, b), b < a, whose connected components are those of all pairs within the radius.
 
-    ``masks(free, radius)`` gives a complete family of masks over the free bits. Within a
-    bucket only links to the component's smallest member are returned, not all pairs.
+    Within a bucket only links to the component's smallest member are returned, not all pairs.
     """
     checkpoint_root(fingerprints.sparkSession)
     ship_library(fingerprints.sparkSession)
@@ -67,29 +72,18 @@ def links_within(fingerprints: DataFrame, radius: int, masks: Masks, column: str
     def connect(buckets: pd.Series) -> pd.Series:
         return buckets.map(lambda x: neighbours(np.asarray(x, np.int64), radius))
 
-    rows = fingerprints.select(F.col(column).alias("x")).dropna().distinct().withColumn("path", F.array().cast("array<bigint>"))
-    level, found = {(): ALL_BITS}, None
-    while level:
-        # Each path of mask numbers has its own free bits; the number of paths is fixed by the radius.
-        family = {path: masks(free, radius) for path, free in level.items()}
-        tables = [(path + (i,), mask, free & ~mask) for path, free in level.items() for i, mask in enumerate(family[path])]
-        dealt = deal(rows, family)
-        sizes = dealt.groupBy("path", "key").count().filter("count > 1")
-        shared = dealt.join(sizes, ["path", "key"]).checkpoint()
-        small = shared.filter(F.col("count") <= bucket).groupBy("path", "key").agg(F.collect_list("x").alias("xs"))
-        links = small.select(F.explode(connect("xs")).alias("link")).select("link.a", "link.b")
-        found = links if found is None else found.unionByName(links)
-        rows = shared.filter(F.col("count") > bucket).select("x", "path")
-        crowded = {tuple(r["path"]) for r in rows.select("path").distinct().collect()}
-        level = {path: free for path, _, free in tables if path in crowded}
-    return found.distinct()
-
-
-def deal(rows: DataFrame, family: dict[tuple[int, ...], list[int]]) -> DataFrame:
-    """A row for each fingerprint and mask: the path of mask numbers so far and the bits that the masks keep."""
-    choices = F.create_map(*[x for path, masks in family.items() for x in (
-        F.lit(",".join(map(str, path))), F.array(*[F.lit(signed(m)) for m in masks]))])
-    masks = choices[F.array_join("path", ",")]
-    dealt = rows.select("x", "path", F.posexplode(masks).alias("i", "mask"))
-    return dealt.select("x", F.concat("path", F.array(F.col("i").cast("bigint"))).alias("path"),
-                        F.col("x").bitwiseAND(F.col("mask")).alias("key"))
+    rows = fingerprints.select(F.col(column).alias("x")).dropna().distinct().withColumn("kept", F.lit(0).cast("bigint"))
+    found, level = [], 0
+    while level == 0 or not rows.isEmpty():
+        # Any complete family serves at any level: some mask of it hides the bits in which a pair differs.
+        family = F.array(*[F.lit(signed(m)) for m in masks(bit_order(level), radius)])
+        dealt = rows.select("x", "kept", F.explode(family).alias("mask"))
+        dealt = dealt.select("x", F.col("kept").bitwiseOR(F.col("mask")).alias("kept")).distinct() if level else dealt.select(
+            "x", F.col("mask").alias("kept"))
+        dealt = dealt.withColumn("key", F.col("x").bitwiseAND(F.col("kept")))
+        sizes = dealt.groupBy("kept", "key").count().filter("count > 1")
+        shared = dealt.join(sizes, ["kept", "key"]).checkpoint()
+        small = shared.filter(F.col("count") <= bucket).groupBy("kept", "key").agg(F.collect_list("x").alias("xs"))
+        found.append(small.select(F.explode(connect("xs")).alias("link")).select("link.a", "link.b"))
+        rows, level = shared.filter(F.col("count") > bucket).select("x", "kept"), level + 1
+    return reduce(DataFrame.union, found).distinct()

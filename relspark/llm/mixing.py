@@ -140,8 +140,9 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     sized = docs.select("doc_id", source_key(F.col("source")).alias("key"), count_words(whole_text()).alias("size"),
                         F.xxhash64("doc_id", "text").alias("row_hash"))
     sources = share_out(measured_sources(sized)).checkpoint()
-    packed = pack(docs.withColumns({"key": source_key(F.col("source")), "size": count_words(whole_text()),
-                                    "row_hash": F.xxhash64("doc_id", "text")}))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")])
+    packed = pack(docs.select("doc_id", "text", source_key(F.col("source")).alias("key"), count_words(whole_text()).alias("size"),
+                              F.xxhash64("doc_id", "text").alias("row_hash"), others.alias("others")))
     first = F.floor(F.col("start") / block_words)
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
 
@@ -156,8 +157,8 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     words = F.regexp_extract_all("text", F.lit(f"[{BLANK}]*{WORD}"), F.lit(0))
     cuts = F.transform(F.array(words), cut)[0]  # the words are split once for all pieces
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")]
-    rows = packed.filter("size > 0").select("key", *others, F.explode(cuts).alias("_piece"))
-    rows = rows.select("key", *others, F.col("_piece.block").alias("block"), F.col("_piece.text").alias("text"))
+    rows = packed.filter("size > 0").select("key", "others", F.explode(cuts).alias("piece"))
+    rows = rows.select("key", "others", F.col("piece.block").alias("block"), F.col("piece.text").alias("text"))
     filled = rows.join(draw_slots(sources, block_words), ["key", "block"])
-    return filled.withColumn("n_chars", F.length("text").cast("bigint")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return filled.select(*[own.get(c, F.col("others")[c]).alias(c) for c in docs.columns])

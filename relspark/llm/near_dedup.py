@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from relspark.llm.components import grouped
 from relspark.llm.corpus import read_documents, ship_library, whole_text
 from relspark.llm.exact_dedup import row_hash
-from relspark.llm.hamming import hex_digits, positions, signed
+from relspark.llm.hamming import hex_digits, signed
 from relspark.session import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -27,10 +27,10 @@ SEED = 42
 HASHES_AT_ONCE = 1 << 16
 
 
-def covering_masks(free: int, radius: int) -> list[int]:
-    """Masks over the free bits such that any ``radius`` of them are all hidden by some mask."""
+def covering_masks(order: list[int], radius: int) -> list[int]:
+    """Masks such that any ``radius`` bits are all hidden by some mask."""
     vectors = (1 << radius + 1) - 1
-    given = [(p, 1 + i % vectors) for i, p in enumerate(positions(free))]
+    given = [(p, 1 + i % vectors) for i, p in enumerate(order)]
     return [sum(1 << p for p, m in given if (m & v).bit_count() & 1) for v in range(1, vectors + 1)]
 
 

@@ -78,9 +78,10 @@ def scan_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
     base = F.concat(*TELLING)
     overlaps = lambda x: F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
     added = F.filter("live", lambda x: ~x["kind"].isin(*TELLING) & ~overlaps(x))
+    n_live = F.size(F.filter("live", lambda x: x["kind"].isin(*TELLING))) + F.size(added)
     return judged.select(
         "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in TELLING], F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(F.concat(base, added)).alias("spans"), F.size("live").cast("bigint").alias("n_live"))
+        listed(F.concat(base, added)).alias("spans"), n_live.cast("bigint").alias("n_live"))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

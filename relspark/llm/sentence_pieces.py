@@ -148,7 +148,7 @@ def encode_pieces(texts: DataFrame, model_file: str, text: str = "text") -> Data
                 more = pa.array(ids, pa.list_(pa.int32())), pa.array([model.decode(i) for i in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([*some.columns, *more], [*some.schema.names, "ids", "decoded"])
 
-    return texts.mapInArrow(run, T.StructType(texts.schema.fields).add("ids", "array<int>").add("decoded", "string"))
+    return texts.mapInArrow(run, T.StructType([*texts.schema.fields]).add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType()))
 
 
 def piece_ids(docs: DataFrame, model_file: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from relspark.llm.components import grouped
 from relspark.llm.corpus import ship_library, whole_text
-from relspark.llm.hamming import hex_digits, positions, signed
+from relspark.llm.hamming import hex_digits, signed
 from relspark.session import checkpoint_root
 
 RADIUS = 3
@@ -29,9 +29,9 @@ WORDS_AT_ONCE = 1 << 16
 PAIR = np.uint64(0x9E3779B97F4A7C15)  # an odd factor, so that a pair's hash depends on its order
 
 
-def block_masks(free: int, radius: int) -> list[int]:
-    """The kept bits of each table: two of the radius + 2 blocks into which the free bits are divided."""
-    blocks = [sum(1 << int(p) for p in part) for part in np.array_split(positions(free), radius + 2)]
+def block_masks(order: list[int], radius: int) -> list[int]:
+    """The kept bits of each table: two of the radius + 2 blocks into which the bits are divided."""
+    blocks = [sum(1 << int(p) for p in part) for part in np.array_split(order, radius + 2)]
     return [a | b for a, b in combinations(blocks, 2)]
 
 
