@@ -121,7 +121,7 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.xxhash64("doc_id", "text").alias("row_hash")).checkpoint()
     sources = share_out(measured_sources(sized)).checkpoint()
     packed = pack(sized)
-    uses = draw_slots(sources).groupBy("key", "block").agg(F.count("*").alias("uses"))
+    uses = draw_slots(sources).groupBy("key", "block").agg(F.count("*").alias("uses")).hint("merge")  # as many rows as blocks
     each = ["key", "doc_id", "row_hash", "start", "size"]
     taken = pieces(packed).join(uses, ["key", "block"], "left").groupBy(*each).agg(
         F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"))
@@ -159,6 +159,6 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     cuts = F.transform(F.array(words), cut)[0]  # the words are split once for all pieces
     rows = packed.filter("size > 0").select("key", "others", F.explode(cuts).alias("piece"))
     rows = rows.select("key", "others", F.col("piece.block").alias("block"), F.col("piece.text").alias("text"))
-    filled = rows.join(draw_slots(sources, block_words), ["key", "block"])
+    filled = rows.join(draw_slots(sources, block_words).hint("merge"), ["key", "block"])
     own = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return filled.select(*[own.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
