@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,10 +129,9 @@ def films_in_category(spark: SparkSession, base_dir: str, name: str = "Action",
     cats = db.film_category.select("film_id", "name").distinct()
     matches = cats.filter(collated("name") == F.collate(F.lit(name), "UNICODE_CI_AI")).select("film_id")
     if strict:
-        most = cats.groupBy("film_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).scalar()
-        guard = F.when(F.coalesce(most, F.lit(0)) > 1, F.raise_error(F.lit(
-            "a film has more than one category; the category lookup must return one row"))).otherwise(F.lit(True))
-        return db.film.join(matches, "film_id", "left_semi").filter(guard)
+        # Checked before the result is built, so the job fails whichever of its rows or counts are asked for.
+        if not cats.groupBy("film_id").count().filter("count > 1").isEmpty():
+            raise ValueError("a film has more than one category; the category lookup must return one row")
     return db.film.join(matches, "film_id", "left_semi")
 
 
@@ -157,10 +157,12 @@ def keyword_search(spark: SparkSession, base_dir: str, terms=("dragon", "cafe"))
     nothing is exploded or shuffled.
     """
     film = RentalTables(spark, base_dir).film
-    wanted = sorted({normalize_term(t) for t in terms})
+    wanted = {normalize_term(t) for t in terms}
     toks = F.array_union(F.coalesce(tokens("title"), F.array().cast("array<string>")),
                          F.coalesce(tokens("description"), F.array().cast("array<string>")))
-    hits = F.size(F.array_intersect(toks, F.array(*[F.lit(t) for t in wanted]))) if wanted else F.lit(0)
+    # Scripts such as Hangul may be stored composed or decomposed; either spelling is the same term.
+    spelt = [F.array(F.lit(t), F.lit(unicodedata.normalize("NFC", t))) for t in sorted(wanted)]
+    hits = sum((F.arrays_overlap(toks, s).cast("int") for s in spelt), F.lit(0))
     return film.select("film_id", "title", hits.cast("int").alias("matched_terms")) \
         .filter(F.col("matched_terms") > 0)
 

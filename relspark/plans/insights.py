@@ -65,15 +65,18 @@ def customer_retention_by_cohort(spark: SparkSession, base_dir: str, horizons=(3
     """Per signup month: renters, and the share still renting 3, 6 and 12 months after signing up.
 
     A renter is retained at ``h`` months if some rental of theirs is dated on or after
-    create_date plus ``h`` months. The latest rental per customer is one partial
+    create_date plus ``h`` months. A share is NULL until all of the month's renters have
+    reached the horizon. The latest rental per customer is one partial
     aggregate, so a customer with a large share of all rentals stays cheap.
     """
     db = RentalTables(spark, base_dir)
     last = db.rental.groupBy("customer_id").agg(F.max("rental_date").alias("__last"))
     renters = db.renter.select("customer_id", "create_date").join(last, "customer_id", "left")
     # Interval arithmetic keeps the signup's time of day (add_months would drop it).
-    kept = [F.avg((F.coalesce(F.col("__last") >= F.col("create_date") + F.expr(f"INTERVAL {int(h)} MONTH"),
-                              F.lit(False))).cast("int")).alias(f"retained_{h}m") for h in horizons]
+    renters = renters.withColumn("__until", db.rental.agg(F.max("rental_date")).scalar())
+    later = {h: F.col("create_date") + F.expr(f"INTERVAL {int(h)} MONTH") for h in horizons}
+    kept = [F.when(F.max(later[h]) <= F.max("__until"), F.avg(F.coalesce(F.col("__last") >= later[h], F.lit(False)).cast("int")))
+            .alias(f"retained_{h}m") for h in horizons]
     out = renters.groupBy(F.date_format("create_date", "yyyy-MM").alias("cohort")).agg(
         F.count(F.lit(1)).alias("renters"), *kept)
     return out.select("cohort", "renters", *[F.round(f"retained_{h}m", 4).alias(f"retained_{h}m") for h in horizons])
@@ -98,8 +101,10 @@ def store_rental_utilisation(spark: SparkSession, base_dir: str, as_of: str = "2
     out = days.join(inventory, "inventory_id").select("store_id", "day", "inventory_id").distinct() \
         .groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("copies_out"))
     stock = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
-    return out.join(stock, "store_id").select(
-        "store_id", "day", "copies_out", "copies", F.round(F.col("copies_out") / F.col("copies"), 4).alias("share_out"))
+    span = rentals.agg(F.min("__from").alias("first"))
+    every_day = stock.withColumn("day", F.explode(F.sequence(span.scalar(), end)))
+    return every_day.join(out, ["store_id", "day"], "left").select(
+        "store_id", "day", F.coalesce("copies_out", F.lit(0)).alias("copies_out"), "copies", F.round(F.coalesce("copies_out", F.lit(0)) / F.col("copies"), 4).alias("share_out"))
 
 
 STORE_RENTAL_UTILISATION_SQL = """
@@ -111,16 +116,21 @@ d AS (SELECT inventory_id, unnest(generate_series(d_from, least(d_to, DATE '2024
 o AS (SELECT i.store_id, CAST(d.day AS DATE) AS day, count(DISTINCT d.inventory_id) AS copies_out
       FROM d JOIN inventory i ON d.inventory_id = i.inventory_id GROUP BY 1, 2),
 s AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY 1)
-SELECT o.store_id, o.day, o.copies_out, s.copies, round(o.copies_out / s.copies, 4) AS share_out
-FROM o JOIN s ON o.store_id = s.store_id"""
+SELECT s.store_id, CAST(g.day AS DATE) AS day, coalesce(o.copies_out, 0) AS copies_out, s.copies,
+  round(coalesce(o.copies_out, 0) / s.copies, 4) AS share_out
+FROM s CROSS JOIN (SELECT unnest(generate_series(min(d_from), DATE '2024-12-31', INTERVAL 1 DAY)) AS day FROM r) g
+LEFT JOIN o ON o.store_id = s.store_id AND o.day = CAST(g.day AS DATE)"""
 
 CUSTOMER_RETENTION_BY_COHORT_SQL = """
 WITH l AS (SELECT customer_id, max(rental_date) AS last FROM rental GROUP BY 1),
 r AS (SELECT c.customer_id, c.create_date, l.last FROM renter c LEFT JOIN l ON c.customer_id = l.customer_id)
 SELECT strftime(create_date, '%Y-%m') AS cohort, count(*) AS renters,
-  round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 3 MONTH, false) THEN 1 ELSE 0 END), 4) AS retained_3m,
-  round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 6 MONTH, false) THEN 1 ELSE 0 END), 4) AS retained_6m,
-  round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 12 MONTH, false) THEN 1 ELSE 0 END), 4) AS retained_12m
+  CASE WHEN max(create_date + INTERVAL 3 MONTH) <= (SELECT max(rental_date) FROM rental) THEN
+    round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 3 MONTH, false) THEN 1 ELSE 0 END), 4) END AS retained_3m,
+  CASE WHEN max(create_date + INTERVAL 6 MONTH) <= (SELECT max(rental_date) FROM rental) THEN
+    round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 6 MONTH, false) THEN 1 ELSE 0 END), 4) END AS retained_6m,
+  CASE WHEN max(create_date + INTERVAL 12 MONTH) <= (SELECT max(rental_date) FROM rental) THEN
+    round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 12 MONTH, false) THEN 1 ELSE 0 END), 4) END AS retained_12m
 FROM r GROUP BY 1"""
 
 TOP_FILMS_BY_STORE_SQL = """

@@ -152,12 +152,13 @@ def inventory_held_by_customer(spark: SparkSession, base_dir: str, items=None) -
     db = RentalTables(spark, base_dir)
     open_rentals = db.rental.filter(F.col("return_date").isNull()).select(
         "rental_date", "inventory_id", "customer_id").distinct()
+    asked = _asked_ids(spark, db, items)
     holders = open_rentals.groupBy("inventory_id").agg(
-        F.count(F.lit(1)).alias("__n"), F.max("customer_id").alias("__c"))
-    holder = F.when(F.col("__n") > 1, F.raise_error(F.lit(
-        "a copy has more than one open rental"))).otherwise(F.col("__c")).cast("long")
-    return _asked_ids(spark, db, items).join(holders, "inventory_id", "left").select(
-        "inventory_id", holder.alias("customer_id"))
+        F.count(F.lit(1)).alias("__n"), F.max("customer_id").cast("long").alias("customer_id"))
+    # Checked before the result is built, so that counting the rows fails as well.
+    if not holders.filter("__n > 1").join(asked, "inventory_id", "left_semi").isEmpty():
+        raise ValueError("a copy has more than one open rental")
+    return asked.join(holders, "inventory_id", "left").select("inventory_id", "customer_id")
 
 
 def overdue_rentals(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from relspark.session import is_folder
+
 LONG = T.LongType()
 INT = T.IntegerType()
 STR = T.StringType()
@@ -158,12 +160,14 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
                 schema: T.StructType | None = None) -> DataFrame:
     """Read a table as a file stream.
 
-    The source watches ``base_dir`` and takes the files named ``<name>.parquet`` or
+    A table stored as a folder is watched for new part files. Otherwise the source watches ``base_dir`` and takes the files named ``<name>.parquet`` or
     ``<name>-<part>.parquet`` there, so new deliveries can be dropped in as new files.
     """
     reader = spark.readStream.schema(schema or TABLE_SPECS[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, table_path(base_dir, name)):
+        return reader.parquet(table_path(base_dir, name))
     return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(base_dir)
 
 

@@ -25,7 +25,7 @@ def copy_tables(overrides: dict) -> str:
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     folder = tempfile.mkdtemp(prefix="tables-")
     for name in os.listdir(src):
-        shutil.copy(os.path.join(src, name), folder)
+        shutil.copyfile(os.path.join(src, name), os.path.join(folder, name))
     for name, rows in overrides.items():
         schema = pq.read_schema(os.path.join(src, f"{name}.parquet"))
         pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(folder, f"{name}.parquet"))
@@ -128,8 +128,8 @@ def test_guards_raise(spark):
         routines.rewards_report(spark, folder, 0, "5.00")
     with pytest.raises(ValueError):
         routines.monthly_rewardees(spark, folder, 1, "0")
-    with pytest.raises(PySparkException):
-        adhoc.films_in_category(spark, folder).collect()
+    with pytest.raises(ValueError):
+        adhoc.films_in_category(spark, folder, name="NoSuchCategory").count()
     relaxed = adhoc.films_in_category(spark, folder, strict=False)
     assert_same_rows(relaxed, folder, """SELECT * FROM film WHERE film_id IN
         (SELECT film_id FROM film_category WHERE lower(name) = 'action')""")
@@ -153,8 +153,8 @@ def test_two_open_rentals_fail_the_holder_lookup(spark):
     folder = copy_tables({"rental": rentals})
     one = routines.inventory_held_by_customer(spark, folder, items=[1, 3])
     assert sorted(tuple(r) for r in one.collect()) == [(1, 5), (3, None)]
-    with pytest.raises(PySparkException):
-        routines.inventory_held_by_customer(spark, folder, items=[2]).collect()
+    with pytest.raises(ValueError):
+        routines.inventory_held_by_customer(spark, folder, items=[2]).count()
     stock = sorted(tuple(r) for r in routines.inventory_in_stock(spark, folder, items=[1, 2, 3, 10**9]).collect())
     assert stock == [(1, False), (2, False), (3, True), (10**9, True)]
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from relspark.plans import routines, views
+from relspark.sources.tables import read_stream
 from relspark.streaming import copies, film_text
 from relspark.streaming import payments as streams
 from relspark.plans.maintenance import film_text_sync_batch
@@ -119,3 +120,18 @@ def test_film_text_stream_late_rows_many_batches(spark):
             shutil.move(os.path.join(aside, os.path.basename(p)), p)
         _, mirror = film_text.film_text_job(spark, folder, base_dir, root, max_files_per_trigger=1)
     assert rows(mirror.read_latest()) == rows(film_text_sync_batch(spark, base_dir))
+
+
+def test_stream_reads_a_folder_of_part_files(spark):
+    """A payment table stored as a folder gives the batch query's rows, also for part files added between two runs."""
+    base_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = tempfile.mkdtemp(prefix="folder-table-")
+    parts, state = os.path.join(folder, "payment.parquet"), tempfile.mkdtemp(prefix="folder-state-")
+    payment = pq.read_table(os.path.join(base_dir, "payment.parquet"))
+    os.mkdir(parts)
+    for i, piece in enumerate((payment.slice(0, len(payment) // 2), payment.slice(len(payment) // 2))):
+        pq.write_table(piece, os.path.join(parts, f"part-{i}.parquet"))
+        stream = read_stream(spark, folder, "payment").writeStream.format("parquet").option(
+            "checkpointLocation", f"{state}/log").trigger(availableNow=True).start(f"{state}/out")
+        stream.awaitTermination()
+    assert spark.read.parquet(f"{state}/out").count() == len(payment)
