@@ -88,19 +88,24 @@ def recent_totals_above(spark: SparkSession, base_dir: str, as_of: str = "2024-1
     return totals.filter(F.col("total") > F.lit(threshold).cast("decimal(18,2)"))
 
 
-def rental_copies(db: RentalTables) -> DataFrame:
+def rental_copies(db: RentalTables, named: DataFrame | None = None) -> DataFrame:
     """One row per rental_id with its copy (repeated deliveries of a rental are copies).
 
     Aggregated by rental_id, so the result is already hash-partitioned on the key the
-    payments join on: only the payment side moves for that join.
+    payments join on: only the payment side moves for that join. ``named`` limits the
+    rentals to those that its rental_id names.
     """
-    return db.rental.groupBy("rental_id").agg(F.min("inventory_id").alias("inventory_id"))
+    rentals = db.rental if named is None else db.rental.join(named.select("rental_id"), "rental_id", "left_semi")
+    return rentals.groupBy("rental_id").agg(F.min("inventory_id").alias("inventory_id"))
 
 
 def payments_with_copy(db: RentalTables, payments: DataFrame | None = None) -> DataFrame:
-    """Current payments with the rented copy's inventory_id; NULL or dangling rental_ids drop out."""
+    """Current payments with the rented copy's inventory_id; NULL or dangling rental_ids drop out.
+
+    Given ``payments``, a small part of the table, only their own rentals are grouped.
+    """
     cur = payments if payments is not None else current_payments(db.payment)
-    return cur.filter(F.col("rental_id").isNotNull()).join(rental_copies(db), "rental_id")
+    return cur.filter(F.col("rental_id").isNotNull()).join(rental_copies(db, payments), "rental_id")
 
 
 def payments_with_store(db: RentalTables, payments: DataFrame | None = None) -> DataFrame:

@@ -71,6 +71,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    fs, hadoop_path = file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables, read_stream
-from relspark.streaming.state import VersionedTable
+from relspark.streaming.state import KEPT_VERSIONS, VersionedTable
 
 OUT_COLUMNS = ["inventory_id", "film_id", "store_id", "customer_id", "rental_date"]
 
@@ -22,7 +22,7 @@ def copies_out_job(spark: SparkSession, source_dir: str, tables_dir: str, root:
                    trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Start the stream; returns (query, output table)."""
     inventory = RentalTables(spark, tables_dir).inventory.select("inventory_id", "film_id", "store_id")
-    out = VersionedTable(spark, root, "copies_out")
+    out = VersionedTable(spark, root, "copies_out", keep=KEPT_VERSIONS)
     rentals = read_stream(spark, source_dir, "rental", max_files_per_trigger)
     holders = rentals.filter(F.col("return_date").isNull()).groupBy("inventory_id").agg(
         F.max(F.struct("rental_date", "rental_id", "customer_id")).alias("h"))

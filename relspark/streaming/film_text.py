@@ -15,17 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relspark.operators.changes import apply_mirror_changes, split_changes
-from relspark.session import fresh_path, path_exists
+from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables, read_stream
 from relspark.streaming.state import BatchLog, VersionedTable
 
+#: Mirror versions that a run keeps; changes later than all of them are replayed from the start.
+MIRROR_VERSIONS = 16
+
 
 def film_text_job(spark: SparkSession, source_dir: str, tables_dir: str, root: str, exact: bool = False,
                   trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Start the mirror stream; returns (query, mirror table)."""
     initial = RentalTables(spark, tables_dir).film.select("film_id", "title", "description")
     log = BatchLog(spark, root)
-    mirror = VersionedTable(spark, root, "film_text")
+    mirror = VersionedTable(spark, root, "film_text", keep=MIRROR_VERSIONS)
     rejected = VersionedTable(spark, root, "rejected_changes")
     progress = VersionedTable(spark, root, "progress")
 
@@ -38,8 +41,9 @@ def film_text_job(spark: SparkSession, source_dir: str, tables_dir: str, root: s
         marks = progress.table_rows(batch_id)
         # The newest version whose applied seqs all precede every seq logged after it.
         base_v, suffix_lo = None, bounds["lo"]
+        there = set(mirror.versions())
         for v, top, lo in reversed(marks):
-            if path_exists(spark, mirror.version_path(v)) and (top is None or suffix_lo is None or top < suffix_lo):
+            if v in there and (top is None or suffix_lo is None or top < suffix_lo):
                 base_v = v
                 break
             if lo is not None:

@@ -2,9 +2,10 @@
 
 Structured Streaming keeps, per payment id in its state store, the set of versions
 delivered so far, each tagged with the processing time of the micro-batch that
-brought it (constant within a batch, and restored on replay). Each micro-batch
-therefore sees, for every payment it touched, the current version before the batch
-and the current version after it: the totals subtract the first and add the second.
+brought it (constant within a batch, and restored on replay). What doesn't carry the
+batch's own tag was there before, whichever way the clock went in between. So each
+micro-batch sees, for every payment it touched, the version credited so far and the
+current one: the totals subtract the first and add the second.
 A correction replaces what it corrects, an exact repeat changes nothing, and
 lateness never drops a row. Only the touched ids are processed per batch; the
 totals are small per-key tables versioned by batch id, so a replayed batch
@@ -25,14 +26,15 @@ from relspark.plans.payments import CURRENT_PAYMENTS_SQL, PAYMENT_VERSION_ORDER,
 from relspark.plans.views import _store_labels
 from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables, read_stream
-from relspark.streaming.state import VersionedTable
+from relspark.streaming.state import KEPT_VERSIONS, VersionedTable
 
 
 def payment_versions(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per payment_id, every distinct delivered version with its arrival time."""
+    """Streaming aggregate: per payment_id, every distinct delivered version with its tag, and the batch's own tag."""
     tagged = stream.withColumn("arrived", F.current_timestamp())
     return tagged.groupBy("payment_id").agg(
-        F.collect_set(F.struct(*PAYMENT_VERSION_ORDER, "arrived")).alias("versions"))
+        F.collect_set(F.struct(*PAYMENT_VERSION_ORDER, "arrived")).alias("versions")) \
+        .withColumn("now", F.current_timestamp())
 
 
 def _best(versions) -> F.Column:
@@ -40,21 +42,17 @@ def _best(versions) -> F.Column:
     return F.array_max(F.transform(versions, lambda v: F.struct(*[v[c].alias(c) for c in PAYMENT_VERSION_ORDER])))
 
 
-def before_and_after(updated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(previous current rows, new current rows) of the payments a micro-batch touched."""
-    batch_time = F.array_max(F.transform("versions", lambda v: v["arrived"]))
-    staged = updated.select("payment_id", "versions", batch_time.alias("__now"))
-    after = staged.select("payment_id", _best(F.col("versions")).alias("__v"))
-    before = staged.select("payment_id", _best(F.filter("versions", lambda v: v["arrived"] < F.col("__now")))
-                           .alias("__v")).filter(F.col("__v").isNotNull())
+def revisions(updated: DataFrame) -> DataFrame:
+    """What a micro-batch changes: payment rows with n = 1 for a new current version, -1 for the one credited so far.
 
-    def rows(df):
-        return df.select("payment_id", *[F.col("__v")[c].alias(c) for c in PAYMENT_VERSION_ORDER])
-    return rows(before), rows(after)
-
-
-def _signed(df: DataFrame, keys: list[str], sign: int) -> DataFrame:
-    return df.select(*keys, F.lit(sign).cast("long").alias("n"), (F.col("amount") * F.lit(sign)).alias("amount"))
+    Payments whose current version stays the same give no rows.
+    """
+    credited = _best(F.filter("versions", lambda v: v["arrived"] != F.col("now")))
+    both = updated.select("payment_id", _best(F.col("versions")).alias("after"), credited.alias("before"))
+    signed = F.array(F.struct(F.lit(1).cast("long").alias("n"), F.col("after").alias("row")),
+                     F.struct(F.lit(-1).cast("long").alias("n"), F.col("before").alias("row")))
+    changed = both.filter(~F.col("after").eqNullSafe(F.col("before"))).select("payment_id", F.explode(signed).alias("x"))
+    return changed.filter(F.col("x.row").isNotNull()).select("payment_id", "x.n", "x.row.*")
 
 
 def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
@@ -62,21 +60,24 @@ def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
                       present: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function over updated payment versions maintaining (keys, n, amount).
 
-    ``keyed`` maps payment rows to rows carrying ``keys`` and ``amount`` (it may drop
+    ``keyed`` maps payment rows to rows carrying ``keys``, ``n`` and ``amount`` (it may drop
     payments that have no key, such as payments of no rental). ``present`` turns the
     totals into the output table, which is written after each batch as ``result``.
     """
-    totals = VersionedTable(spark, root, "totals")
-    result = VersionedTable(spark, root, "result")
+    totals = VersionedTable(spark, root, "totals", keep=KEPT_VERSIONS)
+    result = VersionedTable(spark, root, "result", keep=KEPT_VERSIONS)
 
     def apply(updated: DataFrame, batch_id: int) -> None:
-        before, after = before_and_after(updated)
-        delta = _signed(keyed(after), keys, 1).unionByName(_signed(keyed(before), keys, -1))
-        prev = totals.read_latest(batch_id)
-        if prev is not None:
-            delta = delta.unionByName(prev.select(*keys, "n", "amount"))
-        new = delta.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
-        totals.write(new.filter(F.col("n") != 0), batch_id)
+        changes = revisions(updated).persist()
+        try:
+            delta = keyed(changes).select(*keys, "n", (F.col("amount") * F.col("n")).cast("decimal(18,2)").alias("amount"))
+            prev = totals.read_latest(batch_id)
+            if prev is not None:
+                delta = delta.unionByName(prev.select(*keys, "n", "amount"))
+            new = delta.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
+            totals.write(new.filter(F.col("n") != 0), batch_id)
+        finally:
+            changes.unpersist()
         if present is not None:
             result.write(present(totals.read_version(batch_id)), batch_id)
 
@@ -101,7 +102,7 @@ def daily_revenue_job(spark: SparkSession, source_dir: str, root: str, trigger:
                       max_files_per_trigger: int | None = None):
     """Start the daily revenue stream over ``source_dir``; returns (query, output table)."""
     def keyed(df):
-        return df.select(F.to_date("payment_date").alias("day"), "amount")
+        return df.select(F.to_date("payment_date").alias("day"), "n", "amount")
     apply, result = make_totals_batch(spark, root, ["day"], keyed, _daily_present)
     stream = read_stream(spark, source_dir, "payment", max_files_per_trigger)
     return _run(stream, apply, f"{root}/checkpoint", trigger), result
@@ -124,7 +125,7 @@ def sales_by_store_job(spark: SparkSession, source_dir: str, tables_dir: str, ro
     db = RentalTables(spark, tables_dir)
 
     def keyed(df):
-        return payments_with_store(db, payments=df).select("store_id", "amount")
+        return payments_with_store(db, payments=df).select("store_id", "n", "amount")
 
     def present(totals):
         per_store = totals.select("store_id", F.col("amount").alias("total_sales"))

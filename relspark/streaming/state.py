@@ -2,28 +2,38 @@
 
 Each micro-batch ``N`` writes its outputs to ``<root>/<table>/v=N``. A replayed batch
 (after a failure or restart) recomputes from version ``N-1`` and overwrites ``v=N``,
-so a replay is idempotent; readers take the newest complete version.
+so a replay is idempotent; readers take the newest complete version. A table may keep
+only its newest versions: older ones are deleted by the run that wrote them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relspark.session import list_children, path_exists
+from relspark.session import list_children, path_exists, remove_folder
+
+#: Versions kept of a table whose newest one is all that is needed; a reader may still hold the one before.
+KEPT_VERSIONS = 3
 
 
 class VersionedTable:
     """One logical table stored as one folder per batch id."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, name: str, keep: int | None = None):
+        self.spark, self.keep = spark, keep
         self.path = f"{root.rstrip('/')}/{name}"
+        self.made: list[int] = []
 
     def version_path(self, batch_id: int) -> str:
         return f"{self.path}/v={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        new = not path_exists(self.spark, self.version_path(batch_id))
         df.write.mode("overwrite").parquet(self.version_path(batch_id))
+        if new and self.keep:
+            self.made.append(batch_id)
+            while len(self.made) > self.keep:
+                remove_folder(self.spark, self.version_path(self.made.pop(0)))
 
     def versions(self) -> list[int]:
         """Batch ids with a complete version, ascending."""
@@ -39,7 +49,11 @@ class VersionedTable:
 
     def table_rows(self, below: int) -> list[tuple]:
         """(version, *values) of a one-row-per-version table, for versions before ``below``, ascending."""
-        return [(v, *self.read_version(v).first()) for v in self.versions() if v < below]
+        paths = [self.version_path(v) for v in self.versions() if v < below]
+        if not paths:
+            return []
+        rows = self.spark.read.option("basePath", self.path).parquet(*paths).collect()
+        return sorted((r["v"], *r[:-1]) for r in rows)
 
     def read_latest(self, below: int = 1 << 30) -> DataFrame | None:
         v = self.latest_before(below)

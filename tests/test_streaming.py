@@ -11,6 +11,7 @@ from relspark.plans import routines, views
 from relspark.sources.tables import read_stream
 from relspark.streaming import copies, film_text
 from relspark.streaming import payments as streams
+from relspark.streaming.state import VersionedTable
 from relspark.plans.maintenance import film_text_sync_batch
 from tests.conftest import assert_same_rows, norm
 
@@ -135,3 +136,23 @@ def test_stream_reads_a_folder_of_part_files(spark):
             "checkpointLocation", f"{state}/log").trigger(availableNow=True).start(f"{state}/out")
         stream.awaitTermination()
     assert spark.read.parquet(f"{state}/out").count() == len(payment)
+
+
+def test_a_correction_replaces_what_was_credited_though_the_clock_stepped_back(spark):
+    first, second = "TIMESTAMP'2024-05-01 12:00:05'", "TIMESTAMP'2024-05-01 12:00:04'"
+    version = ("named_struct('last_update', TIMESTAMP_NTZ'2024-05-0{day} 00:00:00', 'amount', CAST({amount} AS DECIMAL(5,2)), 'payment_date', "
+               "TIMESTAMP_NTZ'2024-05-01 00:00:00', 'customer_id', 1L, 'staff_id', 1L, 'rental_id', 1L, 'arrived', {arrived})")
+    old, new = version.format(day=1, amount=5, arrived=first), version.format(day=2, amount=7, arrived=second)
+    updated = spark.sql(f"SELECT 1L AS payment_id, array({old}, {new}) AS versions, {second} AS now "
+                        f"UNION ALL SELECT 2L, array({new}), {second}")
+    got = sorted((r.payment_id, r.n, int(r.amount)) for r in streams.revisions(updated).collect())
+    assert got == [(1, -1, 5), (1, 1, 7), (2, 1, 7)]
+
+
+def test_old_versions_are_removed_by_the_run_that_wrote_them(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "t", keep=2)
+    for v in range(5):
+        table.write(spark.range(v), v)
+    VersionedTable(spark, str(tmp_path), "t", keep=1).write(spark.range(9), 5)
+    assert table.versions() == [3, 4, 5] and table.read_latest().count() == 9
+    assert table.table_rows(5) == [(3, 0), (3, 1), (3, 2), *[(4, i) for i in range(4)]]
