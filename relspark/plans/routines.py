@@ -69,29 +69,32 @@ def monthly_rewardees(spark: SparkSession, base_dir: str, min_purchases: int = 1
         "month", "customer_id", "purchases", "amount")
 
 
+def account_entries(db: RentalTables) -> DataFrame:
+    """What customers owe and pay: customer_id, at and amount, one row a rental or payment.
+
+    A rental is charged on its own date, with the fee for days over the film's rental
+    duration; a payment counts as a negative amount on its date.
+    """
+    rentals = db.rental.select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date").distinct()
+    priced = rentals.join(db.inventory.select("inventory_id", "film_id"), "inventory_id") \
+        .join(db.film.select("film_id", "rental_rate", "rental_duration"), "film_id")
+    late = F.greatest(days_between("rental_date", "return_date") - F.col("rental_duration"), F.lit(0))  # 0 while it is out
+    charges = priced.select("customer_id", F.col("rental_date").alias("at"),
+                            (F.col("rental_rate") + late).cast("decimal(18,2)").alias("amount"))
+    paid = current_payments(db.payment).select("customer_id", F.col("payment_date").alias("at"),
+                                               (-F.col("amount")).cast("decimal(18,2)").alias("amount"))
+    return charges.unionByName(paid)
+
+
 def customer_balance(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Each renter's balance as of a date: rental fees plus late fees minus payments.
 
-    Fees and late fees come from one pass over rental, copy and film; payments from
-    one aggregate over current payments. Both are summed per customer before the
-    renter table is joined.
+    All entries are summed per customer before the renter table is joined.
     """
     db = RentalTables(spark, base_dir)
-    rentals = db.rental.filter(F.col("rental_date") <= _ts(as_of)).select(
-        "rental_id", "customer_id", "inventory_id", "rental_date", "return_date").distinct()
-    priced = rentals.join(db.inventory.select("inventory_id", "film_id"), "inventory_id") \
-        .join(db.film.select("film_id", "rental_rate", "rental_duration"), "film_id")
-    days = days_between("rental_date", "return_date")
-    late = F.when(days > F.col("rental_duration"), days - F.col("rental_duration")).otherwise(F.lit(0))
-    fees = priced.groupBy("customer_id").agg(
-        F.sum("rental_rate").alias("fees"), F.sum(late).alias("late_fees"))
-    paid = current_payments(db.payment).filter(F.col("payment_date") <= _ts(as_of)) \
-        .groupBy("customer_id").agg(F.sum("amount").alias("paid"))
-    out = db.renter.select("customer_id").join(fees, "customer_id", "left").join(paid, "customer_id", "left")
-    balance = (F.coalesce(F.col("fees"), F.lit(0)).cast("decimal(18,2)")
-               + F.coalesce(F.col("late_fees"), F.lit(0)).cast("decimal(18,2)")
-               - F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(18,2)"))
-    return out.select("customer_id", balance.cast("decimal(18,2)").alias("balance"))
+    sums = account_entries(db).filter(F.col("at") <= _ts(as_of)).groupBy("customer_id").agg(F.sum("amount").alias("balance"))
+    return db.renter.select("customer_id").join(sums, "customer_id", "left").select(
+        "customer_id", F.coalesce("balance", F.lit(0)).cast("decimal(18,2)").alias("balance"))
 
 
 def open_rental_copies(db: RentalTables) -> DataFrame:

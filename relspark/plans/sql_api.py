@@ -3,7 +3,7 @@
 ``register_sql_api`` registers the tables and report views as temporary views and
 defines SQL functions, so SQL users can write, for example::
 
-    SELECT ID, name, get_customer_balance(ID) FROM customer_list WHERE notes = 'active';
+    SELECT ID, name, get_customer_balance(ID, DATE'2024-07-01') FROM customer_list WHERE notes = 'active';
     SELECT * FROM film_in_stock(42, 1);
 
 The functions are SQL (not Python) functions: Spark inlines them and decorrelates
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relspark.plans import routines, views
 from relspark.plans.routines import register_tables
+from relspark.sources.tables import RentalTables
 
 REPORT_VIEWS = {
     "customer_list": views.customer_list,
@@ -32,8 +33,10 @@ FUNCTIONS = [
        RETURN NOT EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = p_inventory_id AND r.return_date IS NULL)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION inventory_held_by_customer(p_inventory_id BIGINT) RETURNS BIGINT
        RETURN (SELECT max(h.customer_id) FROM customer_holdings h WHERE h.inventory_id = p_inventory_id)""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION get_customer_balance(p_customer_id BIGINT) RETURNS DECIMAL(18,2)
-       RETURN (SELECT max(b.balance) FROM customer_balances b WHERE b.customer_id = p_customer_id)""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION get_customer_balance(p_customer_id BIGINT, p_effective_date TIMESTAMP_NTZ)
+       RETURNS DECIMAL(18,2)
+       RETURN (SELECT coalesce(sum(e.amount), 0) FROM account_entries e
+               WHERE e.customer_id = p_customer_id AND e.at <= p_effective_date)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION film_in_stock(p_film_id BIGINT, p_store_id BIGINT)
        RETURNS TABLE (inventory_id BIGINT)
        RETURN SELECT c.inventory_id FROM available_copies c WHERE (c.film_id, c.store_id) = (p_film_id, p_store_id)""",
@@ -46,20 +49,20 @@ FUNCTIONS = [
 def register_sql_api(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Register tables, report views and routine functions; return a query that uses them.
 
-    Balances are as of ``as_of``. The returned query lists each customer of the
-    directory with their balance and the number of copies they hold.
+    The returned query lists each customer of the directory with their balance as of
+    ``as_of`` and the number of copies they hold.
     """
     register_tables(spark, base_dir)
     for name, build in REPORT_VIEWS.items():
         build(spark, base_dir).createOrReplaceTempView(name)
-    routines.customer_balance(spark, base_dir, as_of).createOrReplaceTempView("customer_balances")
+    routines.account_entries(RentalTables(spark, base_dir)).createOrReplaceTempView("account_entries")
     routines.inventory_held_by_customer(spark, base_dir).createOrReplaceTempView("customer_holdings")
     routines.film_in_stock(spark, base_dir).createOrReplaceTempView("available_copies")
     routines.film_not_in_stock(spark, base_dir).createOrReplaceTempView("rented_copies")
     for statement in FUNCTIONS:
         spark.sql(statement)
     return spark.sql("""
-        SELECT c.ID AS customer_id, c.name, get_customer_balance(c.ID) AS balance,
+        SELECT c.ID AS customer_id, c.name, get_customer_balance(c.ID, CAST(:as_of AS TIMESTAMP_NTZ)) AS balance,
                (SELECT count(*) FROM inventory i WHERE inventory_held_by_customer(i.inventory_id) = c.ID)
                  AS copies_held
-        FROM customer_list c""")
+        FROM customer_list c""", {"as_of": as_of})

@@ -25,4 +25,8 @@ def test_sql_functions_match_routines(spark):
              LATERAL film_not_in_stock(i.film_id, i.store_id) s""")
     out_direct = {r.inventory_id for r in routines.film_not_in_stock(spark, base).collect()}
     assert {r.inventory_id for r in lateral.collect()} == out_direct
+    for day in ("2021-03-01", "2023-07-15"):
+        then = {r.customer_id: r.balance for r in routines.customer_balance(spark, base, f"{day} 00:00:00").collect()}
+        asked = spark.sql(f"SELECT customer_id, get_customer_balance(customer_id, DATE'{day}') AS balance FROM renter")
+        assert {r.customer_id: r.balance for r in asked.collect()} == then
     assert spark.sql("SELECT count(*) FROM sales_by_film_category").first()[0] > 0
