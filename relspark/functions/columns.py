@@ -24,11 +24,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def concat_strict(*parts) -> Column:
-    """Join strings; NULL if any part is NULL (``concat``, not ``concat_ws``)."""
-    return F.concat(*[col(p) if not isinstance(p, str) or p.isidentifier() else F.lit(p) for p in parts])
-
-
 def full_name(first="first_name", last="last_name") -> Column:
     """First name, a space and last name as stored; NULL if either is NULL."""
     return F.concat(col(first), F.lit(" "), col(last))
@@ -50,11 +45,6 @@ def starts_with_ci(c, prefix: str) -> Column:
     return F.startswith(F.lower(col(c)), F.lit(prefix.lower()))
 
 
-def like_ci(c, pattern: str) -> Column:
-    """SQL LIKE against the whole value, ignoring case (``%`` any run, ``_`` one character)."""
-    return col(c).ilike(pattern)
-
-
 def find_in_set(c, csv: str) -> Column:
     """1-based position of ``c`` (as decimal text) in a comma list; 0 if absent, NULL on NULL."""
     return F.find_in_set(col(c).cast("string"), F.lit(csv))
@@ -228,13 +218,3 @@ def subtract_months(c, n: int) -> Column:
 def exact_ratio(numerator, denominator, scale: int = 2) -> Column:
     """Exact decimal division rounded half away from zero; dividing by zero gives NULL."""
     return F.round(F.try_divide(col(numerator), col(denominator)), scale)
-
-
-def date_only(c) -> Column:
-    """Drop the time of day."""
-    return F.to_date(col(c))
-
-
-def date_parts(c) -> dict[str, Column]:
-    """Calendar year, month and day of a date or timestamp."""
-    return {"year": F.year(col(c)), "month": F.month(col(c)), "day": F.dayofmonth(col(c))}

@@ -20,15 +20,6 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> Dat
     return best.select(*keys, *[F.col("__best")[c].alias(c) for c in order + rest]).select(*df.columns)
 
 
-def group_stats(df: DataFrame, keys: list[str], value: str, sum_type: str = "decimal(18,2)",
-                avg_scale: int | None = 6) -> DataFrame:
-    """MAX, MIN, AVG, SUM and COUNT of ``value`` per group."""
-    avg = F.avg(value)
-    return df.groupBy(*keys).agg(
-        F.max(value).alias("max"), F.min(value).alias("min"), avg.alias("avg"),
-        F.sum(value).cast(sum_type).alias("sum"), F.count(value).alias("count"))
-
-
 def share_of_total(df: DataFrame, key: str, value: str, total_col: str = "total",
                    pct_col: str = "pct_of_total", sum_type: str = "decimal(18,2)",
                    pct_type: str = "decimal(10,2)") -> DataFrame:

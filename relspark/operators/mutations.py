@@ -24,11 +24,6 @@ def insert_rows(target: DataFrame, rows: list[tuple], columns: list[str] | None
     return target.unionByName(filled)
 
 
-def insert_select(target: DataFrame, query: DataFrame) -> DataFrame:
-    """Append a query's rows, matched by column name."""
-    return target.unionByName(query.select(*target.columns))
-
-
 def update_where(df: DataFrame, assignments: dict[str, Column], cond: Column | None = None) -> DataFrame:
     """Set columns where ``cond`` is TRUE (every row when omitted); NULL conditions keep the row as is."""
     hit = F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(True)

@@ -151,11 +151,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def inline_table(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
-    """A small relation from literal rows (a caller's parameter); duplicates are kept."""
-    return spark.createDataFrame(rows, schema)
-
-
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None,
                 schema: T.StructType | None = None) -> DataFrame:
     """Read a table as a file stream.
