@@ -8,7 +8,7 @@ distinct phrases. A phrase that an earlier document holds whole needs no further
 different phrases share a trigger, at the ends of repeated passages, are the dictionary's suffixes put
 in order and compared.
 
-Documents are dealt to groups by ranges of their ids. A group finds repeats among its own documents and
+Documents are dealt to groups by ranges of their ids that hold about equally many. A group finds repeats among its own documents and
 learns from the others only what earlier groups hold, so a passage that is in every document
 is sent once a group.
 """
@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relspark.llm.corpus import read_documents, ship_library, whole_text
 
 LENGTH = 50
 GROUP_DOCUMENTS = 1000
+#: The most ranges that are cut by quantiles of the ids; beyond, each is divided evenly.
+MOST_RANGES = 1024
 BYTES_AT_ONCE = 1 << 20
 MOST_STRINGS = LENGTH  # in a phrase, so that its first and last string cover it
 
@@ -116,16 +118,21 @@ def hashes(blobs: pd.Series, kind: str = "<u8") -> np.ndarray:
 
 
 def tell(sent: pd.DataFrame) -> pd.DataFrame:
-    """What each group should know: its contents that earlier groups have, and its new ones whose trigger has others too."""
+    """What each group should know: its contents that earlier groups have, and its new ones whose trigger has others too.
+
+    Groups of documents without an id have negative numbers. They all come last, and none is earlier than another.
+    """
     trigger, content = hashes(sent["triggers"], "<u4"), hashes(sent["contents"])
     if not len(trigger):  # strings, which only compare with their equals
         trigger = content.astype("<u4")
     part = np.repeat(sent["part"].to_numpy(np.int64), sent["contents"].map(len) // 8)
-    order = np.lexsort((part, content, trigger))
-    trigger, content, part = trigger[order], content[order], part[order]
+    place = np.where(part < 0, np.iinfo(np.int64).max, part)
+    order = np.lexsort((place, content, trigger))
+    trigger, content, part, place = trigger[order], content[order], part[order], place[order]
     new_trigger = np.append(True, trigger[1:] != trigger[:-1])
-    new = new_trigger | np.append(True, content[1:] != content[:-1])
-    kinds = np.add.reduceat(new, np.flatnonzero(new_trigger))[np.cumsum(new_trigger) - 1]
+    new_content = new_trigger | np.append(True, content[1:] != content[:-1])
+    kinds = np.add.reduceat(new_content, np.flatnonzero(new_trigger))[np.cumsum(new_trigger) - 1]
+    new = place == place[new_content][np.cumsum(new_content) - 1]
     shared = new & (kinds > 1)
     rows = []
     for p in np.unique(part[~new | shared]):
@@ -134,6 +141,26 @@ def tell(sent: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["part", "seen", "shared"])
 
 
+def group_by_id(docs: DataFrame, doc_id: str, text: str) -> tuple[Column, int]:
+    """The group of each document, ascending with its id, and the number of groups.
+
+    Quantiles of the ids bound the groups, so that ids may be spread unevenly. Documents without
+    an id are dealt out by their text, to groups with negative numbers.
+    """
+    groups = -(-docs.count() // GROUP_DOCUMENTS) or 1
+    ranges = min(groups, MOST_RANGES)
+    each = -(-groups // ranges)
+    shares = [i / ranges for i in range(ranges + 1)]
+    bounds = sorted(set(docs.agg(F.percentile_approx(doc_id, shares, 20 * ranges)).first()[0] or [0]))
+    lows, highs = F.array(*map(F.lit, bounds)), F.array(*map(F.lit, [*bounds[1:], bounds[-1] + 1]))
+    own = F.col(doc_id)
+    nth = F.greatest(F.size(F.filter(lows, lambda low: low <= own)) - 1, F.lit(0))
+    within = F.floor((own - lows[nth]) / (highs[nth] - lows[nth]) * each) if each > 1 else F.lit(0)
+    within = F.least(F.greatest(within, F.lit(0)), F.lit(each - 1))
+    part = F.when(own.isNull(), -1 - F.pmod(F.xxhash64(text), F.lit(groups))).otherwise(nth * each + within)
+    return part.cast("bigint"), groups
+
+
 def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Remove from each document every byte covered by a 50-byte string that also starts in a document with a smaller id.
 
@@ -142,13 +169,10 @@ def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     nothing of each other.
     """
     ship_library(docs.sparkSession)
-    low, high, count = docs.agg(F.min(doc_id), F.max(doc_id), F.count("*")).first()
-    groups = -(-count // GROUP_DOCUMENTS) or 1
-    width, buckets = ((high or 0) - (low or 0)) // groups + 1, max(8, groups // 4)
-    last = F.lit((1 << 63) - 1)
+    part, groups = group_by_id(docs, doc_id, text)
+    buckets, last = max(8, groups // 4), F.lit((1 << 63) - 1)
     parts = docs.select(
-        F.coalesce(F.floor((F.col(doc_id) - F.lit(low or 0)) / width), F.lit(groups)).alias("part"),
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id), last).alias("place"), whole_text(text).alias("text"))
+        part.alias("part"), F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id), last).alias("place"), whole_text(text).alias("text"))
 
     def send_phrases(part: tuple, own: pd.DataFrame) -> pd.DataFrame:
         group = Group(own)

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from relspark.llm import substring_dedup
 from relspark.llm.components import connected_components
 from relspark.llm.exact_dedup import drop_copies, group_copies
 from relspark.llm.hamming import bit_order, links_within, signed
@@ -55,6 +56,21 @@ def test_repeated_passages_are_cut(docs, rows):
     assert got == brute.without_repeats(rows)
 
 
+def test_repeats_are_found_across_many_groups_of_uneven_ids(docs, rows, monkeypatch):
+    """Ids far apart, in more groups than ranges; documents without an id repeat the others but not each other."""
+    monkeypatch.setattr(substring_dedup, "GROUP_DOCUMENTS", 5)
+    monkeypatch.setattr(substring_dedup, "MOST_RANGES", 4)
+    digests = lambda df: sorted((r.doc_id is None, r.doc_id or 0, r.n_removed, brute.sha(bytes(r.kept))) for r in df.collect())
+    want = brute.without_repeats(rows)
+    spread = docs.withColumn("doc_id", F.pow(F.col("doc_id"), F.lit(8)).cast("long"))
+    assert digests(cut_repeats(spread)) == sorted((False, i ** 8, want[i][1], want[i][3]) for i in want)
+    half = len(rows) // 2
+    alone = {i: brute.without_repeats([*rows[:half], rows[i]])[i] for i in range(half, len(rows))}
+    nameless = docs.withColumn("doc_id", F.when(F.col("doc_id") < half, F.col("doc_id")))
+    assert digests(cut_repeats(nameless)) == sorted(
+        [(False, i, want[i][1], want[i][3]) for i in range(half)] + [(True, 0, x[1], x[3]) for x in alone.values()])
+
+
 def test_empty_tables(empty):
     for result in (group_copies(empty), drop_copies(empty), near_groups(empty), drop_near_copies(empty), cut_repeats(empty)):
         assert result.count() == 0
