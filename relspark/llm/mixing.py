@@ -88,7 +88,9 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats:
     filled = filled.select("*", F.coalesce(F.sum("quota").over(before), F.lit(0)).alias("first"),
                            F.sum("quota").over(Window.partitionBy()).alias("slots")).filter("quota > 0")
     runs = filled.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("quota") - 1, F.lit(SLOTS_AT_ONCE))))
-    turns = runs.repartition("key", "run").withColumn(
+    # Given a number, Spark doesn't merge the partitions, whose few small rows each become many.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = runs.repartition(tasks, "key", "run").withColumn(
         "turn", F.explode(F.sequence("run", F.least(F.col("run") + SLOTS_AT_ONCE, "quota") - 1)))
     place = permuted(F.col("first") + F.col("turn"), F.col("slots"))
     return turns.withColumn("place", place).select(
