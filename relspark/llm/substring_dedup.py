@@ -117,27 +117,33 @@ def hashes(blobs: pd.Series, kind: str = "<u8") -> np.ndarray:
     return np.frombuffer(b"".join(blobs), kind)
 
 
+def split_by_part(part: np.ndarray, contents: np.ndarray) -> dict[int, bytes]:
+    """The contents of each group, packed."""
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    return dict(zip(found.tolist(), (x.tobytes() for x in np.split(contents[order], starts[1:]))))
+
+
 def tell(sent: pd.DataFrame) -> pd.DataFrame:
     """What each group should know: its contents that earlier groups have, and its new ones whose trigger has others too.
 
     Groups of documents without an id have negative numbers. They all come last, and none is earlier than another.
     """
+    sent = sent.iloc[np.argsort(sent["part"].to_numpy(np.int64).astype(np.uint64), kind="stable")]  # negative numbers last
     trigger, content = hashes(sent["triggers"], "<u4"), hashes(sent["contents"])
     if not len(trigger):  # strings, which only compare with their equals
         trigger = content.astype("<u4")
     part = np.repeat(sent["part"].to_numpy(np.int64), sent["contents"].map(len) // 8)
     place = np.where(part < 0, np.iinfo(np.int64).max, part)
-    order = np.lexsort((place, content, trigger))
+    order = np.lexsort((content, trigger))  # stable, so earlier groups stay first
     trigger, content, part, place = trigger[order], content[order], part[order], place[order]
     new_trigger = np.append(True, trigger[1:] != trigger[:-1])
     new_content = new_trigger | np.append(True, content[1:] != content[:-1])
     kinds = np.add.reduceat(new_content, np.flatnonzero(new_trigger))[np.cumsum(new_trigger) - 1]
     new = place == place[new_content][np.cumsum(new_content) - 1]
     shared = new & (kinds > 1)
-    rows = []
-    for p in np.unique(part[~new | shared]):
-        own = part == p
-        rows.append((p, content[own & ~new].tobytes(), content[own & shared].tobytes()))
+    seen, open_ones = split_by_part(part[~new], content[~new]), split_by_part(part[shared], content[shared])
+    rows = [(p, seen.get(p, b""), open_ones.get(p, b"")) for p in sorted({*seen, *open_ones})]
     return pd.DataFrame(rows, columns=["part", "seen", "shared"])
 
 
