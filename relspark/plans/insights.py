@@ -107,6 +107,37 @@ def store_rental_utilisation(spark: SparkSession, base_dir: str, as_of: str = "2
         "store_id", "day", F.coalesce("copies_out", F.lit(0)).alias("copies_out"), "copies", F.round(F.coalesce("copies_out", F.lit(0)) / F.col("copies"), 4).alias("share_out"))
 
 
+def film_stockouts(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Per film and store: its copies, how often all of them were out at once, and for how many days in all.
+
+    Overlapping rentals of a copy are merged first. What remains are moments at which
+    the number of copies out changes; a running sum per film and store finds the
+    stretches in which it equals the number of copies. Open rentals last until ``as_of``.
+    """
+    db = RentalTables(spark, base_dir)
+    until = F.to_timestamp_ntz(F.lit(as_of))
+    out = db.rental.select("inventory_id", F.col("rental_date").alias("start"),
+                           F.least(F.coalesce("return_date", until), until).alias("end")).filter("start < end").distinct()
+    copy = Window.partitionBy("inventory_id").orderBy("start", "end")
+    reached = F.max("end").over(copy.rowsBetween(Window.unboundedPreceding, -1))
+    out = out.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")) \
+        .withColumn("stretch", F.sum("new").over(copy)) \
+        .groupBy("inventory_id", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    inventory = db.inventory.select("inventory_id", "film_id", "store_id")
+    stock = inventory.groupBy("film_id", "store_id").agg(F.count(F.lit(1)).alias("copies"))
+    changes = out.join(inventory, "inventory_id").select("film_id", "store_id", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))) \
+        .groupBy("film_id", "store_id", "at").agg(F.sum("change").alias("change")).filter("change != 0")
+    shelf = Window.partitionBy("film_id", "store_id").orderBy("at")
+    levels = changes.select("film_id", "store_id", F.sum("change").over(shelf).alias("copies"),
+                            F.timestamp_diff("MICROSECOND", F.col("at"), F.lead("at").over(shelf)).alias("lasted"))
+    empty = levels.join(stock, ["film_id", "store_id", "copies"], "left_semi").groupBy("film_id", "store_id").agg(
+        F.count(F.lit(1)).alias("stockouts"), (F.sum("lasted") / 86400e6).alias("stockout_days"))
+    return stock.join(empty, ["film_id", "store_id"], "left").select(
+        "film_id", "store_id", "copies", F.coalesce("stockouts", F.lit(0)).alias("stockouts"),
+        F.coalesce("stockout_days", F.lit(0.0)).alias("stockout_days"))
+
+
 STORE_RENTAL_UTILISATION_SQL = """
 WITH r AS (SELECT DISTINCT inventory_id, CAST(rental_date AS DATE) AS d_from,
              coalesce(CAST(return_date AS DATE) - 1, DATE '2024-12-31') AS d_to
@@ -152,3 +183,18 @@ f AS (SELECT i.film_id, count(*) AS returned,
 c AS (SELECT fc.name AS category, sum(f.returned) AS returned, CAST(sum(f.late) AS BIGINT) AS late
       FROM f JOIN (SELECT DISTINCT film_id, name FROM film_category) fc ON f.film_id = fc.film_id GROUP BY 1)
 SELECT category, returned, late, round(late / returned, 4) AS late_share FROM c"""
+
+FILM_STOCKOUTS_SQL = """
+WITH r AS (SELECT DISTINCT i.film_id, i.store_id, i.inventory_id, rental_date AS s,
+             least(coalesce(return_date, TIMESTAMP '2025-01-01'), TIMESTAMP '2025-01-01') AS e
+           FROM rental JOIN inventory i ON i.inventory_id = rental.inventory_id WHERE s < e),
+c AS (SELECT film_id, store_id, count(*) AS copies FROM inventory GROUP BY 1, 2),
+b AS (SELECT film_id, store_id, s AS t FROM r UNION SELECT film_id, store_id, e FROM r),
+n AS (SELECT *, lead(t) OVER (PARTITION BY film_id, store_id ORDER BY t) AS u FROM b),
+o AS (SELECT n.film_id, n.store_id, t, u, count(DISTINCT inventory_id) AS away
+      FROM n LEFT JOIN r ON r.film_id = n.film_id AND r.store_id = n.store_id AND s <= t AND e >= u GROUP BY 1, 2, 3, 4),
+f AS (SELECT o.*, away = copies AS none_left, lag(away = copies, 1, false) OVER (PARTITION BY o.film_id, o.store_id ORDER BY t) AS before
+      FROM o JOIN c ON c.film_id = o.film_id AND c.store_id = o.store_id)
+SELECT c.film_id, c.store_id, c.copies, count(*) FILTER (none_left AND NOT before) AS stockouts,
+  coalesce(sum(epoch_us(u) - epoch_us(t)) FILTER (none_left), 0) / 86400e6 AS stockout_days
+FROM c LEFT JOIN f ON f.film_id = c.film_id AND f.store_id = c.store_id GROUP BY 1, 2, 3"""

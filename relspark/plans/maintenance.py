@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from relspark.functions.columns import RATINGS, SPECIAL_FEATURES
 from relspark.operators import integrity as I
-from relspark.operators.changes import apply_mirror_changes, resolve_id_moves, split_changes
+from relspark.operators.changes import apply_mirror_changes, mirror_history, resolve_id_moves, split_changes
 from relspark.operators.ids import assign_dense_ids
 from relspark.operators.relational import union_all
 from relspark.session import fresh_path
@@ -265,6 +265,20 @@ def film_text_sync_batch(spark: SparkSession, base_dir: str, exact: bool = False
     return write_snapshot(apply_mirror_changes(mirror, db.film_changes, exact), f"{base}/film_text", ["film_id"])
 
 
+def film_text_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each film's title and description, with the changes that began and ended it.
+
+    The versions that still hold are the rows that ``film_text_sync_batch`` gives with
+    ``exact=True``. Malformed change rows are written aside; the history is written as a table.
+    """
+    db = RentalTables(spark, base_dir)
+    base = _out(spark, out_dir, "film-text-history")
+    _, rejected = split_changes(db.film_changes)
+    write_snapshot(rejected, f"{base}/rejected_changes")
+    mirror = db.film.select("film_id", "title", "description")
+    return write_snapshot(mirror_history(mirror, db.film_changes), f"{base}/film_text_history", ["film_id", "from_seq"])
+
+
 CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS key_name, "
     f"concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}) AS key_value, count(*) AS row_count "

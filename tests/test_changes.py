@@ -190,3 +190,29 @@ def test_random_feeds_match_replay(spark):
         got = sorted(tuple(r) for r in maintenance.film_id_remap(spark, folder).collect())
         assert got == replay_remap(film_rows, change_rows)
     check()
+
+
+def replay_versions(films, changes):
+    """Every stretch of changes during which an id had the same texts, by replaying ever longer feeds."""
+    texts = lambda upto: {f: (t, d) for f, t, d in replay_mirror(films, [c for c in changes if c["seq"] <= upto], True)}
+    open_since, now, done = {f: None for f in texts(-1)}, texts(-1), []
+    for seq in sorted({c["seq"] for c in changes}):
+        new = texts(seq)
+        for film in now.keys() | new.keys():
+            if now.get(film) != new.get(film):
+                if film in now:
+                    done.append((film, open_since[film], *now[film], seq))
+                open_since[film] = seq
+        now = new
+    return done + [(f, open_since[f], *t, None) for f, t in now.items()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_history_has_every_version(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    films, changes = load(base)[:2]
+    when = {c["seq"]: c["changed_at"] for c in changes}
+    found = maintenance.film_text_history(spark, base).collect()
+    assert sorted(((r.film_id, r.from_seq, r.title, r.description, r.to_seq) for r in found), key=str) == \
+        sorted(replay_versions(films, changes), key=str)
+    assert all(r.valid_from == when.get(r.from_seq) and r.valid_to == when.get(r.to_seq) for r in found)
