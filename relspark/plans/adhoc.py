@@ -119,11 +119,11 @@ def customers_with_n_rentals(spark: SparkSession, base_dir: str, n: int = 20) ->
     return filter_by_child_count(db.renter, db.rental, "customer_id", n, distinct_col="rental_id")
 
 
-def films_in_category(spark: SparkSession, base_dir: str, name: str = "Action", strict: bool = True) -> DataFrame:
+def films_in_category(spark: SparkSession, base_dir: str, name: str = "Action", strict: bool = False) -> DataFrame:
     """Film rows whose category matches ``name`` (ignoring case and accents).
 
-    ``strict`` keeps the scalar-subquery rule: if any film has two or more distinct
-    categories, the job fails. Otherwise a film matches if any category matches.
+    A film matches if any of its categories does. With ``strict``, each film must have
+    one category at most, as a scalar subquery demands: the job fails if any has more.
     """
     db = RentalTables(spark, base_dir)
     cats = db.film_category.select("film_id", "name").distinct()
@@ -244,3 +244,6 @@ APPROX_RENTAL_DAYS_COUNTS_SQL = """
 SELECT i.store_id, count(*) AS rentals FROM
  (SELECT DISTINCT rental_id, inventory_id, rental_date, return_date FROM rental WHERE return_date >= rental_date) r
 JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1"""
+
+FILMS_IN_CATEGORY_SQL = """
+SELECT * FROM film WHERE film_id IN (SELECT film_id FROM film_category WHERE lower(strip_accents(name)) = 'action')"""

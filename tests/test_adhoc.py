@@ -18,6 +18,7 @@ CASES = [
     (adhoc.customers_above_cohort_max, adhoc.CUSTOMERS_ABOVE_COHORT_MAX_SQL),
     (adhoc.customers_with_n_rentals, adhoc.CUSTOMERS_WITH_N_RENTALS_SQL),
     (adhoc.film_copies_in_range, adhoc.FILM_COPIES_IN_RANGE_SQL),
+    (adhoc.films_in_category, adhoc.FILMS_IN_CATEGORY_SQL),
     (adhoc.films_sharing_rating, adhoc.FILMS_SHARING_RATING_SQL),
     (routines.rewards_report, routines.REWARDS_REPORT_SQL),
     (routines.monthly_rewardees, routines.MONTHLY_REWARDEES_SQL),

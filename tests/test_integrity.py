@@ -129,7 +129,7 @@ def test_guards_raise(spark):
     with pytest.raises(ValueError):
         routines.monthly_rewardees(spark, folder, 1, "0")
     with pytest.raises(ValueError):
-        adhoc.films_in_category(spark, folder, name="NoSuchCategory").count()
+        adhoc.films_in_category(spark, folder, name="NoSuchCategory", strict=True).count()
     relaxed = adhoc.films_in_category(spark, folder, strict=False)
     assert_same_rows(relaxed, folder, """SELECT * FROM film WHERE film_id IN
         (SELECT film_id FROM film_category WHERE lower(name) = 'action')""")
