@@ -2,9 +2,10 @@
 
 Patterns find candidates: values assigned to telling names, access keys, long hex
 strings, and other long strings of mixed letters and digits. A hash of each value is
-counted over the whole corpus by the documents and sources (the owners) that hold it. A value that
-several owners hold is an example that people copy; one that a single owner holds looks
-live. Values without a telling name or form are reported only if they look live.
+counted over the whole corpus by the distinct texts and the sources (the owners) that hold
+it. A value that several owners hold in texts of their own, or that very many texts hold, is
+an example that people copy; any other looks live. Copies of one text count once, whoever has
+them. Values without a telling name or form are reported only if they look live.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ PATTERNS = {
 }
 #: Kinds that are reported whoever holds them.
 TELLING = ("assign", "access", "hex")
-#: A value with more owners than this is an example.
+#: A value with more owners than this is an example, unless one of them has all texts that hold it.
 LIVE_OWNERS = 1
+#: A value in more distinct texts than this is an example, whoever owns them.
+LIVE_TEXTS = 10
 
 SPANS = "array<struct<start: int, rank: int, kind: string, end: int, secret: string>>"
 
@@ -59,7 +62,18 @@ def listed(found: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(found), lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
+def live_secrets(held: DataFrame, live_owners: int = LIVE_OWNERS, live_texts: int = LIVE_TEXTS) -> DataFrame:
+    """The secrets that look live. ``held`` has secret, owner and text_hash, a row for each place."""
+    held = held.groupBy("secret", "owner", "text_hash").agg(F.count("*").alias("places"))
+    owners = held.groupBy("secret", "owner").agg(F.count("*").alias("own"))
+    owners = owners.groupBy("secret").agg(F.count("*").alias("owners"), F.max("own").alias("most"))
+    texts = held.groupBy("secret", "text_hash").agg(F.count("*").alias("copies"))
+    texts = texts.groupBy("secret").agg(F.count("*").alias("texts"))
+    specific = (F.col("owners") <= live_owners) | (F.col("most") == F.col("texts"))
+    return owners.join(texts, "secret").filter(specific & (F.col("texts") <= live_texts)).select("secret")
+
+
+def scan_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, live_texts: int = LIVE_TEXTS) -> DataFrame:
     """One row per document: the number of spans of each telling kind, all spans, and how many look live.
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 (of the telling spans as listed), spans and
@@ -68,11 +82,10 @@ def scan_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     text = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("owner"),
                        row_hash(docs).alias("row_hash"), whole_text().alias("text"))
-    found = text.select("doc_id", "owner", "row_hash", *[spans(F.col("text"), k).alias(k) for k in PATTERNS]).checkpoint()
-    every = found.select("doc_id", "row_hash", "owner", F.explode(F.concat(*PATTERNS)).alias("span"))
-    owners = every.groupBy(F.col("span.secret").alias("secret"), "owner").agg(F.count("*").alias("n"))
-    owners = owners.groupBy("secret").agg(F.count("*").alias("owners"))
-    live = every.withColumn("secret", F.col("span.secret")).join(owners.filter(F.col("owners") <= live_owners), "secret")
+    found = text.select("doc_id", "owner", "row_hash", F.xxhash64("text").alias("text_hash"), *[spans(F.col("text"), k).alias(k) for k in PATTERNS]).checkpoint()
+    every = found.select("row_hash", "owner", "text_hash", F.explode(F.concat(*PATTERNS)).alias("span"))
+    every = every.withColumn("secret", F.col("span.secret"))
+    live = every.join(live_secrets(every, live_owners, live_texts), "secret")
     live = live.groupBy("row_hash").agg(F.collect_set("span").alias("live"))
     judged = found.join(live, "row_hash", "left").withColumn("live", F.coalesce("live", F.array().cast(SPANS)))
     base = F.concat(*TELLING)

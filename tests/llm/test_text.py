@@ -76,6 +76,17 @@ def test_secrets_have_places_and_owners(spark):
     assert (got[1].n_live, got[2].n_live, got[5].n_live) == (0, 0, 1)
 
 
+def test_secrets_are_judged_by_texts_and_owners(spark):
+    """All keys here are made up for the test."""
+    example, copied, shared, own = "Ex4mple9" * 3, "C0pied7x" * 3, "Sh4red5y" * 3, "0wn3rs6z" * 3
+    texts = [(f"page {i} {example}", "a") for i in range(50)]
+    texts += [(f"one {copied}", "a"), (f"one {copied}", "b"), (f"two {copied}", "b")]
+    texts += [(f"one {shared}", "a"), (f"two {shared}", "b"), (f"one {own}", "a"), (f"two {own}", "a")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    live = {r.doc_id: r.n_live for r in scan_secrets(docs).collect()}
+    assert [live[i] for i in range(len(texts))] == [0] * 50 + [1, 1, 1] + [0, 0] + [1, 1]
+
+
 def test_mix_meets_its_targets(docs, rows):
     sizes, weights = {"a": 900, "b": 50, "c": 1000, "": 10}, {"a": 1, "b": 9, "c": 2, "": 3}
     sources = docs.sparkSession.createDataFrame([(k, sizes[k], weights[k]) for k in sizes], "key string, source_size long, weight int")
