@@ -115,7 +115,10 @@ def measured_sources(sized: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted, with its source's size and target."""
+    """How many words of each document the mix takes, repeats counted, and how many of its shards hold the document.
+
+    Each row also has the size and the target of the document's source.
+    """
     checkpoint_root(spark)
     docs = read_documents(spark, base_dir)
     size = count_words(whole_text())
@@ -123,20 +126,23 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.xxhash64("doc_id", "text").alias("row_hash")).checkpoint()
     sources = share_out(measured_sources(sized)).checkpoint()
     packed = pack(sized)
-    uses = draw_slots(sources).groupBy("key", "block").agg(F.count("*").alias("uses")).hint("merge")  # as many rows as blocks
+    uses = draw_slots(sources).groupBy("key", "block", "shard").agg(F.count("*").alias("uses")).hint("merge")  # as many rows as blocks
     each = ["key", "doc_id", "row_hash", "start", "size"]
-    taken = pieces(packed).join(uses, ["key", "block"], "left").groupBy(*each).agg(
-        F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"))
-    empty = sized.filter("size = 0").select("key", "doc_id", "size", F.lit(0).cast("bigint").alias("taken"))
-    rows = taken.select("key", "doc_id", "size", "taken").unionByName(empty).join(sources, "key")
-    return rows.select("doc_id", "size", "source_size", "target", "taken")
+    held = pieces(packed).join(uses, ["key", "block"], "left").groupBy(*each, "shard").agg(
+        F.sum(F.col("words") * F.col("uses")).alias("taken"))
+    taken = held.groupBy(*each).agg(F.coalesce(F.sum("taken"), F.lit(0)).alias("taken"), F.count("shard").alias("shards"))
+    none = F.lit(0).cast("bigint")
+    empty = sized.filter("size = 0").select("key", "doc_id", "size", none.alias("taken"), none.alias("shards"))
+    rows = taken.select("key", "doc_id", "size", "taken", "shards").unionByName(empty).join(sources, "key")
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
-def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS) -> DataFrame:
     """The mix itself, in the columns of ``docs``: a row for each piece of a document in each slot that takes it.
 
     A piece keeps its document's columns but for text, its own words with the white space before
-    them, and n_chars. The order of rows within a shard is that of its slots.
+    them, and n_chars. Each shard is whole in one partition, shards follow each other in order, and
+    the order of rows within a shard is that of its slots.
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.select("doc_id", source_key(F.col("source")).alias("key"), count_words(whole_text()).alias("size"),
@@ -159,8 +165,10 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     words = F.regexp_extract_all("text", F.lit(f"[{BLANK}]*{WORD}"), F.lit(0))
     cuts = F.transform(F.array(words), cut)[0]  # the words are split once for all pieces
-    rows = packed.filter("size > 0").select("key", "others", F.explode(cuts).alias("piece"))
-    rows = rows.select("key", "others", F.col("piece.block").alias("block"), F.col("piece.text").alias("text"))
-    filled = rows.join(draw_slots(sources, block_words).hint("merge"), ["key", "block"])
+    rows = packed.filter("size > 0").select("key", "others", "start", F.explode(cuts).alias("piece"))
+    rows = rows.select("key", "others", "start", F.col("piece.block").alias("block"), F.col("piece.text").alias("text"))
+    slots = draw_slots(sources, block_words, shard_slots=shard_slots)
+    filled = rows.join(slots.hint("merge"), ["key", "block"])
+    filled = filled.repartitionByRange("shard").sortWithinPartitions("shard", "slot", "start")
     own = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return filled.select(*[own.get(c, F.col("others")[c]).alias(c) for c in docs.columns])

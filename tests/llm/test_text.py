@@ -1,15 +1,18 @@
 import os
+from functools import partial
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from relspark.llm import mixing
 from relspark.llm.chat import canonical_turns, format_chats, read_loss_text, read_turns
 from relspark.llm.language import UNKNOWN, held_out, identify, keep_identified, learn_profiles
-from relspark.llm.mixing import count_words, mix, share_out, source_key
+from relspark.llm.mixing import count_words, draw_slots, measured_sources, mix, mixed_documents, share_out, source_key
 from relspark.llm.secret_scan import scan_secrets
 from relspark.llm.sentence_pieces import MODEL, PieceTransducer, encode_pieces
 from relspark.llm.token_files import TOKENIZER, pack, read_tokens, unpack, write_tokens
@@ -106,6 +109,25 @@ def test_mix_meets_its_targets(docs, rows):
     assert all(n <= 3 * words[i] for i, n in each.items())
 
 
+def test_mix_follows_its_shards_and_slots(docs):
+    sized = docs.select(source_key(docs["source"]).alias("key"), count_words(F.coalesce("text", F.lit(""))).alias("size"))
+    sources = share_out(measured_sources(sized))
+    sizes = {r.key: r.source_size for r in sources.collect()}
+    slots = sorted(tuple(r) for r in draw_slots(sources, 16, shard_slots=20).select("shard", "slot", "key", "block").collect())
+    assert slots[-1][0] > 3
+    want = [key for _, _, key, block in slots for _ in range(min(16, sizes[key] - 16 * block))]
+    mixed = mix(docs, block_words=16, shard_slots=20).collect()
+    assert [key for r in mixed for key in ["" if r.source is None else f"={r.source}"] * len(brute.WORD.findall(r.text))] == want
+
+
+def test_shards_of_each_document(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "draw_slots", partial(draw_slots, shard_slots=2))
+    docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    got = mixed_documents(spark, str(tmp_path)).collect()
+    assert all((r.shards > 0) == (r.taken > 0) for r in got)
+    assert max(r.shards for r in got) > 1
+
+
 def test_words_and_sources(spark):
     row = spark.createDataFrame([("a b  c\n", None)], "text string, source string")
     assert row.select(count_words(row["text"]), source_key(row["source"])).first() == (2, "")
