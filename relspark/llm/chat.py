@@ -1,29 +1,35 @@
 """Chat formatting: records of many layouts become canonical turns, then one marked-up text.
 
-A record's layout is known by a hash of its nested field paths, which selects a
-declarative mapping to turns. The template marks each turn's role and end with control
+A record's layout is known by a hash of the nested field paths that it holds, which selects
+a declarative mapping to turns. The template marks each turn's role and end with control
 strings, and escapes what looks like one inside a text, so the turns can be read back.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Field paths of each known layout, and how they map to turns: a list's items by role and
-#: text, or single fields by the role that speaks them.
+from relspark.llm.hamming import signed
+
+#: Field paths of each known layout, the prompt's first, and how they map to turns: a list's items
+#: by role and text, or single fields by the role that speaks them. Where several fit, the first counts.
 LAYOUTS: dict[tuple[str, ...], dict] = {
     ("messages[].content", "messages[].role"): {"list": "messages", "role": "role", "text": "content"},
     ("conversations[].from", "conversations[].value"): {"list": "conversations", "role": "from", "text": "value"},
-    ("input", "instruction", "output"): {"user": ["instruction", "input"], "assistant": ["output"]},
+    ("instruction", "input", "output"): {"user": ["instruction", "input"], "assistant": ["output"]},
     ("instruction", "output"): {"user": ["instruction"], "assistant": ["output"]},
-    ("completion", "prompt"): {"user": ["prompt"], "assistant": ["completion"]},
+    ("prompt", "completion"): {"user": ["prompt"], "assistant": ["completion"]},
     ("prompt", "response"): {"user": ["prompt"], "assistant": ["response"]},
 }
 TURN_ROWS = ("conv_id", "role", "text", "turn")
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
-KNOWN = {path for layout in (*LAYOUTS, TURN_ROWS) for path in layout}
+FIELDS = {path for layout in LAYOUTS for path in layout}
+KNOWN = FIELDS.union(TURN_ROWS)
 
 TRAINED = "assistant"
 END = "<|end|>"
@@ -42,27 +48,51 @@ def fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(F.array_sort(paths), ";"))
 
 
+def layout_of(held: set[str], there: set[str]) -> tuple[str, ...] | None:
+    """The first layout whose fields a record holds, or else the first whose prompt or list it holds.
+
+    Only layouts count whose fields are all ``there`` in the table.
+    """
+    known = [x for x in LAYOUTS if there.issuperset(x)]
+    return next(iter([x for x in known if held.issuperset(x)] + [x for x in known if x[0] in held]), None)
+
+
+def layouts_by_fingerprint(columns: list[list[str]]) -> dict[tuple[str, ...], list[int]]:
+    """The fingerprints that select each layout, for all choices of columns that a record may hold.
+
+    Each column is given by its paths.
+    """
+    there, found = {p for paths in columns for p in paths}, {}
+    for n in range(len(columns) + 1):
+        for some in combinations(columns, n):
+            held = sorted(p for paths in some for p in paths)
+            if layout := layout_of(set(held), there):
+                found.setdefault(layout, []).append(signed(xxhash.xxh64_intdigest(";".join(held), 42)))
+    return found
+
+
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """conv_id, turn, role and text of every turn of every record.
 
     A table of one row a turn is taken as it is. Otherwise each row is a conversation, and its layout
-    is that of its fields that aren't NULL, so one table may mix layouts; rows of no known layout give
-    no turns. Fields that no layout names don't matter. NULL texts and roles count as empty.
+    is that of its fields that aren't NULL, so one table may mix layouts. Fields that its layout doesn't
+    name don't matter, and a NULL answer is an empty one. A row that fits no layout raises an error. NULL
+    texts and roles count as empty.
     """
     paths = {f.name: sorted(KNOWN.intersection(field_paths(f.dataType, f.name))) for f in records.schema.fields}
     if set(TURN_ROWS) <= {p for known in paths.values() for p in known}:
         return records.select("conv_id", "turn", named(F.col("role")).alias("role"), filled("text").alias("text"))
+    held = {c: [p for p in known if p in FIELDS] for c, known in paths.items() if c != conv_id and FIELDS.intersection(known)}
+    selected = layouts_by_fingerprint(list(held.values()))
+    if not selected:
+        raise ValueError(f"no known layout has all its fields among {', '.join(records.columns)}")
     own = [F.when(F.col(f"`{c}`").isNotNull(), F.array(*map(F.lit, known))).otherwise(F.array().cast("array<string>"))
-           for c, known in paths.items() if known and c != conv_id]
-    if not own:
-        raise ValueError(f"no field of a known layout among {', '.join(records.columns)}")
+           for c, known in held.items()]
     marked = records.withColumn("_layout", fingerprint(F.concat(*own)))
-    there = {p for known in paths.values() for p in known}
-    turns = F.lit(None).cast("array<struct<role: string, text: string>>")
-    for layout, mapping in LAYOUTS.items():
-        if set(layout) <= there:
-            same = F.col("_layout") == fingerprint(F.array(*map(F.lit, layout)))
-            turns = F.when(same, mapped(mapping)).otherwise(turns)
+    which = F.coalesce(F.col(conv_id).cast("string"), F.lit("NULL"))
+    turns = F.raise_error(F.concat(F.lit("no known layout fits the record "), which)).cast("array<struct<role: string, text: string>>")
+    for layout, prints in selected.items():
+        turns = F.when(F.col("_layout").isin(prints), mapped(LAYOUTS[layout])).otherwise(turns)
     each = marked.select(F.col(conv_id).alias("conv_id"), F.posexplode(turns).alias("turn", "said"))
     return each.select("conv_id", F.col("turn").cast("bigint").alias("turn"), named(F.col("said.role")).alias("role"),
                        filled("said.text").alias("text"))

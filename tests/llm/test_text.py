@@ -146,10 +146,26 @@ def test_chat_layouts_and_control_strings(spark):
     mixed = spark.createDataFrame(
         [(1, [("user", "q"), ("assistant", "a")], None, None, None, "x"), (2, None, "do", "this", "done", "x"), (3, None, None, None, None, "x")],
         "conv_id long, messages array<struct<role: string, content: string>>, instruction string, input string, output string, other string")
-    got = sorted(tuple(r) for r in canonical_turns(mixed).collect())
+    with pytest.raises(Exception, match="no known layout fits the record 3"):
+        canonical_turns(mixed).collect()
+    got = sorted(tuple(r) for r in canonical_turns(mixed.filter("conv_id < 3")).collect())
     assert got == [(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "user", "do\nthis"), (2, 1, "assistant", "done")]
 
 
+def test_chat_layouts_with_more_or_fewer_fields(spark):
+    """The turns are made up for the test."""
+    rows = [(1, "do", "this", "done", "all of it", None, None, None, None), (2, "do", None, None, None, None, None, None, None),
+            (3, None, None, None, None, [("user", "q", 1)], "q", None, None), (4, None, None, None, "x", None, "p", None, "r"),
+            (5, None, None, None, None, None, "p", "c", None), (6, None, None, None, None, None, "p", None, None)]
+    records = spark.createDataFrame(rows, """conv_id long, instruction string, input string, output string, text string,
+        messages array<struct<role: string, content: string, id: int>>, prompt string, completion string, response string""")
+    said = {}
+    for r in sorted(canonical_turns(records).collect()):
+        said.setdefault(r.conv_id, []).append((r.role, r.text))
+    pair = lambda q, a: [("user", q), ("assistant", a)]
+    assert said == {1: pair("do\nthis", "done"), 2: pair("do", ""), 3: [("user", "q")], 4: pair("p", "r"), 5: pair("p", "c"), 6: pair("p", "")}
+
+
 def test_empty_tables(spark, empty):
     path = fresh_path(spark, "tokens")
     write_tokens(empty, path, os.path.join(FOLDER, TOKENIZER))
