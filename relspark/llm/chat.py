@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 from relspark.llm.hamming import signed
 
 #: Field paths of each known layout, the prompt's first, and how they map to turns: a list's items
-#: by role and text, or single fields by the role that speaks them. Where several fit, the first counts.
+#: by role and text, single fields by the role that speaks them, or a row that is one turn. Where
+#: several fit, the first counts.
 LAYOUTS: dict[tuple[str, ...], dict] = {
+    ("turn", "role", "text"): {"turn": "turn", "role": "role", "text": "text"},
     ("messages[].content", "messages[].role"): {"list": "messages", "role": "role", "text": "content"},
     ("conversations[].from", "conversations[].value"): {"list": "conversations", "role": "from", "text": "value"},
     ("instruction", "input", "output"): {"user": ["instruction", "input"], "assistant": ["output"]},
@@ -26,10 +28,9 @@ LAYOUTS: dict[tuple[str, ...], dict] = {
     ("prompt", "completion"): {"user": ["prompt"], "assistant": ["completion"]},
     ("prompt", "response"): {"user": ["prompt"], "assistant": ["response"]},
 }
-TURN_ROWS = ("conv_id", "role", "text", "turn")
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 FIELDS = {path for layout in LAYOUTS for path in layout}
-KNOWN = FIELDS.union(TURN_ROWS)
+TURNS = "array<struct<turn: bigint, role: string, text: string>>"
 
 TRAINED = "assistant"
 END = "<|end|>"
@@ -51,10 +52,11 @@ def fingerprint(paths: Column) -> Column:
 def layout_of(held: set[str], there: set[str]) -> tuple[str, ...] | None:
     """The first layout whose fields a record holds, or else the first whose prompt or list it holds.
 
-    Only layouts count whose fields are all ``there`` in the table.
+    Only layouts count whose fields are all ``there`` in the table. A row that is one turn may lack any of its fields.
     """
     known = [x for x in LAYOUTS if there.issuperset(x)]
-    return next(iter([x for x in known if held.issuperset(x)] + [x for x in known if x[0] in held]), None)
+    bare = [x for x in known if "turn" in LAYOUTS[x] and held.issubset(x)]
+    return next(iter([x for x in known if held.issuperset(x)] + [x for x in known if x[0] in held] + bare), None)
 
 
 def layouts_by_fingerprint(columns: list[list[str]]) -> dict[tuple[str, ...], list[int]]:
@@ -74,15 +76,12 @@ def layouts_by_fingerprint(columns: list[list[str]]) -> dict[tuple[str, ...], li
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """conv_id, turn, role and text of every turn of every record.
 
-    A table of one row a turn is taken as it is. Otherwise each row is a conversation, and its layout
-    is that of its fields that aren't NULL, so one table may mix layouts. Fields that its layout doesn't
-    name don't matter, and a NULL answer is an empty one. A row that fits no layout raises an error. NULL
-    texts and roles count as empty.
+    A row is a conversation or one turn of it. Its layout is that of its fields that aren't NULL, so
+    one table may mix layouts. Fields that its layout doesn't name don't matter, and a NULL answer is
+    an empty one. A row that fits no layout raises an error. NULL texts and roles count as empty.
     """
-    paths = {f.name: sorted(KNOWN.intersection(field_paths(f.dataType, f.name))) for f in records.schema.fields}
-    if set(TURN_ROWS) <= {p for known in paths.values() for p in known}:
-        return records.select("conv_id", "turn", named(F.col("role")).alias("role"), filled("text").alias("text"))
-    held = {c: [p for p in known if p in FIELDS] for c, known in paths.items() if c != conv_id and FIELDS.intersection(known)}
+    paths = {f.name: sorted(FIELDS.intersection(field_paths(f.dataType, f.name))) for f in records.schema.fields}
+    held = {c: known for c, known in paths.items() if known and c != conv_id}
     selected = layouts_by_fingerprint(list(held.values()))
     if not selected:
         raise ValueError(f"no known layout has all its fields among {', '.join(records.columns)}")
@@ -90,20 +89,24 @@ def canonical_turns(records: DataFrame, conv_id: str = "conv_id") -> DataFrame:
            for c, known in held.items()]
     marked = records.withColumn("_layout", fingerprint(F.concat(*own)))
     which = F.coalesce(F.col(conv_id).cast("string"), F.lit("NULL"))
-    turns = F.raise_error(F.concat(F.lit("no known layout fits the record "), which)).cast("array<struct<role: string, text: string>>")
+    turns = F.raise_error(F.concat(F.lit("no known layout fits the record "), which)).cast(TURNS)
     for layout, prints in selected.items():
         turns = F.when(F.col("_layout").isin(prints), mapped(LAYOUTS[layout])).otherwise(turns)
-    each = marked.select(F.col(conv_id).alias("conv_id"), F.posexplode(turns).alias("turn", "said"))
-    return each.select("conv_id", F.col("turn").cast("bigint").alias("turn"), named(F.col("said.role")).alias("role"),
-                       filled("said.text").alias("text"))
+    each = marked.select(F.col(conv_id).alias("conv_id"), F.explode(turns).alias("said"))
+    return each.select("conv_id", "said.turn", named(F.col("said.role")).alias("role"), filled("said.text").alias("text"))
 
 
 def mapped(mapping: dict) -> Column:
+    """The turns of a record, as TURNS."""
+    def said(turn: Column, role: Column, text: Column) -> Column:
+        return F.struct(turn.cast("bigint").alias("turn"), role.cast("string").alias("role"), text.cast("string").alias("text"))
+
+    if "turn" in mapping:
+        return F.array(said(*[F.col(mapping[x]) for x in ("turn", "role", "text")])).cast(TURNS)
     if "list" in mapping:
-        return F.transform(mapping["list"], lambda x: F.struct(
-            x[mapping["role"]].cast("string").alias("role"), x[mapping["text"]].cast("string").alias("text")))
-    return F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws("\n", *fields).alias("text"))
-                     for role, fields in mapping.items()])
+        return F.transform(mapping["list"], lambda x, i: said(i, x[mapping["role"]], x[mapping["text"]])).cast(TURNS)
+    return F.array(*[said(F.lit(i), F.lit(role), F.concat_ws("\n", *fields))
+                     for i, (role, fields) in enumerate(mapping.items())]).cast(TURNS)
 
 
 def named(role: Column) -> Column:

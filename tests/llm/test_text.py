@@ -166,6 +166,15 @@ def test_chat_layouts_with_more_or_fewer_fields(spark):
     assert said == {1: pair("do\nthis", "done"), 2: pair("do", ""), 3: [("user", "q")], 4: pair("p", "r"), 5: pair("p", "c"), 6: pair("p", "")}
 
 
+def test_rows_of_one_turn_mix_with_other_layouts(spark):
+    """The turns are made up for the test."""
+    rows = [(1, 5, "human", "q", None), (1, None, None, None, None), (1, 6, None, "a", None), (2, None, None, None, [("user", "hi")])]
+    records = spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string, messages array<struct<role: string, content: string>>")
+    got = {tuple(r) for r in canonical_turns(records).collect()}
+    assert got == {(1, 5, "user", "q"), (1, None, "", ""), (1, 6, "", "a"), (2, 0, "user", "hi")}
+
+
 def test_empty_tables(spark, empty):
     path = fresh_path(spark, "tokens")
     write_tokens(empty, path, os.path.join(FOLDER, TOKENIZER))
