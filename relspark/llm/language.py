@@ -133,7 +133,12 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose text resembles a language learnt from the labelled ones; other columns stay as they are."""
+    """The documents whose text resembles a language learnt from the labelled ones; other columns stay as they are.
+
+    Where no language could be learnt, for want of labels, all texts with letters are kept.
+    """
     profiles = learn_profiles(docs.filter(~held_out()))
+    if not profiles.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = identify(F.col("text"), profiles)
     return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= min_score))

@@ -65,6 +65,11 @@ def test_languages_of_held_out_documents(docs):
     assert kept >= {r.doc_id for r in docs.collect() if r.lang and r.text and len(r.text) > 60}
 
 
+def test_texts_without_any_labels_are_kept(docs, rows):
+    kept = keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert sorted(r.doc_id for r in kept.collect()) == [d["doc_id"] for d in rows if any(c.isalpha() for c in d["text"] or "")]
+
+
 def test_secrets_have_places_and_owners(spark):
     """All keys here are made up for the test."""
     own, example = "Zx81" * 6, "AKIA" + "EXAMPLE9" * 3
