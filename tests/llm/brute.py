@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import xxhash
 
@@ -105,3 +106,53 @@ def targets(sizes: dict, weights: dict, most: int = 3) -> dict:
         if not over:
             return capped | share
         capped |= over
+
+
+def clusters(vectors: list[tuple], count: int = 8, rounds: int = 10) -> dict:
+    """vec_id: (cluster, distance, cluster_inertia, inertia, centroid_sha256), by looking at every centroid."""
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors
+             if v is not None and len(v) == 64 and all(x is not None and math.isfinite(x) for x in v)}
+    centres = [whole[i] for i in sorted(whole, key=lambda i: sha(f"3:{i}"))[:count]]
+    near = lambda v: min((sum((a - b) ** 2 for a, b in zip(v, c)), n) for n, c in enumerate(centres))
+    for _ in range(rounds):
+        own = defaultdict(list)
+        for v in whole.values():
+            own[near(v)[1]].append(v)
+        centres = [[sum(x) // len(own[n]) for x in zip(*own[n])] if own[n] else c for n, c in enumerate(centres)]
+    found = {i: near(v) for i, v in whole.items()}
+    inertia = defaultdict(int)
+    for distance, n in found.values():
+        inertia[n] += distance
+    return {i: (n, d, inertia[n], sum(inertia.values()), sha(",".join(map(str, centres[n])))) for i, (d, n) in found.items()}
+
+
+def quality_counts(text: str) -> tuple[int, ...]:
+    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words."""
+    words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+            sum(x in lines[:i] for i, x in enumerate(lines)), len(inside))
+
+
+def divergence(docs: list[dict], least: int, top: int = 50) -> set:
+    """(lang, source, part, item, value, rank) of all groups."""
+    fold = lambda t: "".join(c.lower() if "A" <= c <= "Z" else c for c in t or "")
+    held, counts, out = defaultdict(Counter), defaultdict(Counter), set()
+    for d in docs:
+        found = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", fold(d["text"]))
+        held[d["lang"] or ""].update(set(found))
+        counts[d["lang"] or "", d["source"] or ""].update(found)
+    for lang, documents in held.items():
+        kept = {t for t, n in documents.items() if n >= least}
+        groups = {s: {t: c[t] for t in kept} for (where, s), c in counts.items() if where == lang}
+        whole = {t: sum(c[t] for c in groups.values()) for t in kept}
+        share = lambda c: {t: 1 + 10 ** 9 * (n + 5) // (sum(c.values()) + 5 * len(kept)) for t, n in c.items()}
+        for source, own in groups.items():
+            p, q = share(own), share(whole)
+            pairs = [(sum(abs(p[t] - x) for t, x in share(c).items()), s) for s, c in groups.items() if s != source]
+            terms = [(p[t] - q[t], t) for t in kept if own[t] and p[t] > q[t]]
+            for part, rows in (("pair", pairs), ("term", terms)):
+                ranked = sorted(rows, key=lambda x: (-x[0], x[1].encode()))[:top if part == "term" else None]
+                out |= {(lang, source, part, item, value, rank) for rank, (value, item) in enumerate(ranked, 1)}
+    return out
