@@ -80,7 +80,8 @@ def hash_shards(vocabulary: DataFrame, shard_terms: int = SHARD_TERMS) -> DataFr
 
     shards = vocabulary.groupBy("lang").agg(F.ceil(F.count("*") / shard_terms).cast("int").alias("shards"))
     dealt = vocabulary.join(shards, "lang").select("lang", "term", F.pmod(F.xxhash64("term"), "shards").cast("int").alias("shard"), "shards")
-    return dealt.groupBy("lang", "shard").applyInArrow(
+    # Without this, a join by language would leave all shards of a language in one task.
+    return dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(
         build, "lang string, shard int, shards int, size int, seed int, levels array<binary>, terms array<string>")
 
 
@@ -201,6 +202,7 @@ def source_distances(counts: DataFrame, groups: DataFrame, hashed: DataFrame, so
     rows = rows.join(found, [*KEY, "shard"], "left").withColumn("block", F.pmod(F.xxhash64("source"), "blocks").cast("int"))
     met = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select(*KEY, "shard", "size", "absent", "found", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    met = met.repartition("lang", "shard", "first", "second")
     parts = met.groupBy("lang", "shard", "first", "second").applyInArrow(compare, "lang string, source string, item string, value bigint")
     pairs = parts.groupBy(*KEY, "item").agg(F.sum("value").alias("value"))
     both = pairs.select(*KEY, "item", "value").union(pairs.select("lang", "item", "source", "value"))
