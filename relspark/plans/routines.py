@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from relspark.functions.columns import days_between, year_month
 from relspark.plans.payments import CURRENT_PAYMENTS_SQL, current_payments, current_payments_between
+from relspark.session import checkpoint_root
 from relspark.sources.tables import RENTAL_TABLES, RentalTables
 
 
@@ -150,18 +151,21 @@ def inventory_in_stock(spark: SparkSession, base_dir: str, items=None) -> DataFr
         "inventory_id", F.col("__out").isNull().alias("in_stock"))
 
 
+def copy_holders(db: RentalTables) -> DataFrame:
+    """Each copy with an open rental: inventory_id, customer_id and how many different open rentals it has."""
+    open_rentals = db.rental.filter(F.col("return_date").isNull()).select("rental_date", "inventory_id", "customer_id").distinct()
+    return open_rentals.groupBy("inventory_id").agg(F.count("*").alias("open_rentals"), F.max("customer_id").alias("customer_id"))
+
+
 def inventory_held_by_customer(spark: SparkSession, base_dir: str, items=None) -> DataFrame:
     """Per asked copy, the customer of its open rental, or NULL; two open rentals fail the job."""
     db = RentalTables(spark, base_dir)
-    open_rentals = db.rental.filter(F.col("return_date").isNull()).select(
-        "rental_date", "inventory_id", "customer_id").distinct()
-    asked = _asked_ids(spark, db, items)
-    holders = open_rentals.groupBy("inventory_id").agg(
-        F.count(F.lit(1)).alias("__n"), F.max("customer_id").cast("long").alias("customer_id"))
-    # Checked before the result is built, so that counting the rows fails as well.
-    if not holders.filter("__n > 1").join(asked, "inventory_id", "left_semi").isEmpty():
+    checkpoint_root(spark)
+    # Written before it is checked, so that the join runs once and counting the rows fails as well.
+    held = _asked_ids(spark, db, items).join(copy_holders(db), "inventory_id", "left").checkpoint()
+    if not held.filter("open_rentals > 1").isEmpty():
         raise ValueError("a copy has more than one open rental")
-    return asked.join(holders, "inventory_id", "left").select("inventory_id", "customer_id")
+    return held.select("inventory_id", "customer_id")
 
 
 def overdue_rentals(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:

@@ -36,10 +36,10 @@ def test_collation_ignores_case_and_accents(spark):
 
 
 def test_mutations(spark):
-    people = spark.createDataFrame([("0001", "Jobs", 23)], "id string, name string, age int")
-    people = M.insert_rows(people, [("0002", "Ada")], ["id", "name"])
-    people = M.insert_rows(people, [("0003", "Alan", 41)])
+    people = spark.createDataFrame([("k7", "Noor", 23)], "id string, name string, age int")
+    people = M.insert_rows(people, [("k8", "Ada")], ["id", "name"])
+    people = M.insert_rows(people, [("k9", "Alan", 41)])
     people = M.update_where(people, {"age": F.col("age") + 1}, F.col("name").startswith("A"))
     people = M.delete_where(people, F.col("age") > 40)
-    assert sorted(tuple(r) for r in people.collect()) == [("0001", "Jobs", 23), ("0002", "Ada", None)]
+    assert sorted(tuple(r) for r in people.collect()) == [("k7", "Noor", 23), ("k8", "Ada", None)]
     assert M.delete_where(people).count() == 0

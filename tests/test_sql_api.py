@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from relspark.plans import routines, sql_api
 
 
@@ -30,3 +32,18 @@ def test_sql_functions_match_routines(spark):
         asked = spark.sql(f"SELECT customer_id, get_customer_balance(customer_id, DATE'{day}') AS balance FROM renter")
         assert {r.customer_id: r.balance for r in asked.collect()} == then
     assert spark.sql("SELECT count(*) FROM sales_by_film_category").first()[0] > 0
+
+
+def test_only_a_doubly_rented_copy_fails(spark, odd_dir):
+    rows = sql_api.register_sql_api(spark, odd_dir).collect()
+    assert len(rows) == spark.table("customer_list").count()
+    holders = spark.table("copy_holders")
+    bad = holders.filter("open_rentals > 1").first().inventory_id
+    sound = holders.filter("open_rentals = 1").join(spark.table("inventory"), "inventory_id").first()
+    assert spark.sql(f"SELECT inventory_held_by_customer({sound.inventory_id})").first()[0] == sound.customer_id
+    others = spark.sql("""SELECT inventory_id, inventory_held_by_customer(inventory_id) AS held FROM inventory
+                          WHERE inventory_id NOT IN (SELECT inventory_id FROM copy_holders WHERE open_rentals > 1)""")
+    assert others.count() > 0 and others.filter("held IS NOT NULL").count() > 0
+    for question in (f"SELECT inventory_held_by_customer({bad})", f"SELECT inventory_held_by_customer(CAST(id AS BIGINT)) FROM VALUES ({bad}) AS t (id)"):
+        with pytest.raises(Exception, match="more than one open rental"):
+            spark.sql(question).collect()
