@@ -2,8 +2,8 @@
 
 The open-rental choice per copy (latest rental_date, then largest rental_id) is a
 ``max`` aggregate that Structured Streaming keeps in its state store, so it does
-not depend on arrival order. Each micro-batch's updated copies replace their rows
-in a batch-versioned output table, joined to inventory for film and store.
+not depend on arrival order. Each micro-batch's updated copies, joined to inventory for film
+and store, replace their rows in the output table, of which only their buckets are rewritten.
 """
 
 from __future__ import annotations
@@ -13,28 +13,23 @@ from pyspark.sql import functions as F
 
 from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables, read_stream
-from relspark.streaming.state import KEPT_VERSIONS, VersionedTable
+from relspark.streaming.state import BucketedTable
 
-OUT_COLUMNS = ["inventory_id", "film_id", "store_id", "customer_id", "rental_date"]
+COPIES_OUT = "inventory_id bigint, film_id bigint, store_id bigint, customer_id bigint, rental_date timestamp_ntz"
 
 
 def copies_out_job(spark: SparkSession, source_dir: str, tables_dir: str, root: str,
                    trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Start the stream; returns (query, output table)."""
     inventory = RentalTables(spark, tables_dir).inventory.select("inventory_id", "film_id", "store_id")
-    out = VersionedTable(spark, root, "copies_out", keep=KEPT_VERSIONS)
+    out = BucketedTable(spark, root, "copies_out", COPIES_OUT, ["inventory_id"])
     rentals = read_stream(spark, source_dir, "rental", max_files_per_trigger)
     holders = rentals.filter(F.col("return_date").isNull()).groupBy("inventory_id").agg(
         F.max(F.struct("rental_date", "rental_id", "customer_id")).alias("h"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("inventory_id", F.col("h.customer_id").alias("customer_id"),
-                               F.col("h.rental_date").alias("rental_date")).join(inventory, "inventory_id") \
-            .select(*OUT_COLUMNS)
-        prev = out.read_latest(batch_id)
-        if prev is not None:
-            updated = prev.join(batch.select("inventory_id"), "inventory_id", "left_anti").unionByName(updated)
-        out.write(updated, batch_id)
+        held = batch.select("inventory_id", "h.customer_id", "h.rental_date").join(inventory, "inventory_id")
+        out.replace(batch_id, held.select("inventory_id", "film_id", "store_id", "customer_id", "rental_date"), batch.select("inventory_id"))
 
     writer = holders.writeStream.outputMode("update").foreachBatch(apply) \
         .option("checkpointLocation", f"{root}/checkpoint").trigger(**(trigger or {"availableNow": True}))
@@ -44,7 +39,7 @@ def copies_out_job(spark: SparkSession, source_dir: str, tables_dir: str, root:
     return query, out
 
 
-def copies_out_result(out: VersionedTable) -> DataFrame:
+def copies_out_result(out: BucketedTable) -> DataFrame:
     return out.read_latest()
 
 

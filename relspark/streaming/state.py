@@ -1,4 +1,4 @@
-"""Batch-versioned tables for ``foreachBatch`` jobs.
+"""Tables that ``foreachBatch`` jobs keep: versioned by batch as a whole, or in buckets.
 
 Each micro-batch ``N`` writes its outputs to ``<root>/<table>/v=N``. A replayed batch
 (after a failure or restart) recomputes from version ``N-1`` and overwrites ``v=N``,
@@ -8,12 +8,17 @@ only its newest versions: older ones are deleted by the run that wrote them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relspark.session import list_children, path_exists, remove_folder
 
 #: Versions kept of a table whose newest one is all that is needed; a reader may still hold the one before.
 KEPT_VERSIONS = 3
+#: Buckets of a new table; a change to a few rows rewrites as many buckets at most.
+BUCKETS = 32
 
 
 class VersionedTable:
@@ -47,30 +52,75 @@ class VersionedTable:
     def read_version(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.version_path(batch_id))
 
-    def table_rows(self, below: int) -> list[tuple]:
-        """(version, *values) of a one-row-per-version table, for versions before ``below``, ascending."""
-        paths = [self.version_path(v) for v in self.versions() if v < below]
-        if not paths:
-            return []
-        rows = self.spark.read.option("basePath", self.path).parquet(*paths).collect()
-        return sorted((r["v"], *r[:-1]) for r in rows)
-
     def read_latest(self, below: int = 1 << 30) -> DataFrame | None:
         v = self.latest_before(below)
         return None if v is None else self.read_version(v)
 
 
-class BatchLog:
-    """Append-only log of raw batch rows, one folder per batch id (rewritten on replay)."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str = "log"):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/{name}"
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-
-    def versions(self, below: int) -> list[int]:
-        """Batch ids below ``below`` with a complete log folder, ascending."""
-        found = [int(n[2:]) for n in list_children(self.spark, self.path) if n.startswith("v=")]
-        return [v for v in sorted(found) if v < below and path_exists(self.spark, f"{self.path}/v={v}/_SUCCESS")]
+class BucketedTable:
+    """A table in buckets by the hash of its first key column, of which a change rewrites only those it touches.
+
+    A change writes its buckets to a folder of its own and then a record of which version holds each bucket.
+    The record takes effect as a whole, and a change that is made again after a stop starts from the one
+    before it. What no recent record names is deleted by the run that wrote it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, key: list[str], buckets: int = BUCKETS):
+        self.spark, self.schema, self.key = spark, schema, key
+        path = f"{root.rstrip('/')}/{name}"
+        found = [int(n[3:]) for n in list_children(spark, path) if n.startswith("by=")]
+        self.buckets = found[0] if found else buckets  # as when the table was made
+        self.path = f"{path}/by={self.buckets}"
+        self.records: dict[int, dict[int, int]] = {}
+        self.made: set[tuple[int, int]] = set()
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int")
+
+    def touched(self, *rows: DataFrame) -> list[int]:
+        """The buckets to which rows with a key belong."""
+        every = reduce(DataFrame.union, [r.select(self.bucket().alias("bucket")) for r in rows])
+        return [r.bucket for r in every.distinct().collect()]
+
+    def record(self, below: int = 1 << 30) -> dict[int, int] | None:
+        """The version that holds each bucket after the newest change before ``below``; None for a table not made yet."""
+        names = [n for n in list_children(self.spark, f"{self.path}/records") if n.startswith("v=")]
+        for version in sorted((int(n[2:]) for n in names), reverse=True):
+            path = f"{self.path}/records/v={version}"
+            if version < below and path_exists(self.spark, f"{path}/_SUCCESS"):
+                if version not in self.records:
+                    self.records[version] = {r.bucket: r.version for r in self.spark.read.parquet(path).collect()}
+                return self.records[version]
+        return None
+
+    def read_latest(self, below: int = 1 << 30, buckets: list[int] | None = None) -> DataFrame:
+        """The table after the newest change before ``below``, or only some buckets of it."""
+        held = self.record(below) or {}
+        paths = [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(held.items()) if buckets is None or b in buckets]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of those that have one of the ``keys``."""
+        before = self.record(version)
+        touched = self.touched(rows, *([] if keys is None else [keys])) if before else []
+        old = self.read_latest(version, touched)
+        new = (old if keys is None else old.join(keys.select(*self.key), self.key, "left_anti")).unionByName(rows)
+        path = f"{self.path}/data/v={version}"
+        # Few files a bucket, but a bucket that one key fills is split.
+        new.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        filled = [int(n[7:]) for n in list_children(self.spark, path) if n.startswith("bucket=")]
+        held = {b: v for b, v in (before or {}).items() if b not in touched} | dict.fromkeys(filled, version)
+        self.spark.createDataFrame(sorted(held.items()), "bucket int, version bigint").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/records/v={version}")
+        self.records[version] = held
+        self.made |= {(version, b) for b in filled}
+        self._forget()
+
+    def _forget(self) -> None:
+        recent = sorted(self.records)[-KEPT_VERSIONS:]
+        named = {(v, b) for r in recent for b, v in self.records[r].items()}
+        for version, bucket in self.made - named:
+            remove_folder(self.spark, f"{self.path}/data/v={version}/bucket={bucket}")
+        self.made &= named
+        for version in [v for v in self.records if v not in recent]:
+            del self.records[version]

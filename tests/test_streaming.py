@@ -1,17 +1,20 @@
 """Streams fed in several deliveries, stopped and restarted, must equal the batch results."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from relspark.operators.changes import apply_mirror_changes
 from relspark.plans import routines, views
-from relspark.sources.tables import read_stream
+from relspark.sources.tables import TABLE_SPECS, read_stream
 from relspark.streaming import copies, film_text
 from relspark.streaming import payments as streams
-from relspark.streaming.state import VersionedTable
+from relspark.streaming.state import BucketedTable, VersionedTable
 from relspark.plans.maintenance import film_text_sync_batch
 from tests.conftest import assert_same_rows, norm
 
@@ -155,4 +158,39 @@ def test_old_versions_are_removed_by_the_run_that_wrote_them(spark, tmp_path):
         table.write(spark.range(v), v)
     VersionedTable(spark, str(tmp_path), "t", keep=1).write(spark.range(9), 5)
     assert table.versions() == [3, 4, 5] and table.read_latest().count() == 9
-    assert table.table_rows(5) == [(3, 0), (3, 1), (3, 2), *[(4, i) for i in range(4)]]
+
+
+def test_a_change_rewrites_only_its_buckets(spark, tmp_path):
+    """Ten changes to a large mirror, one of them late and one to a film that had moved."""
+    films = spark.range(5000).select(F.col("id").alias("film_id"), F.lit("T").alias("title"), F.lit(None).cast("string").alias("description"))
+    mirror = film_text.FilmMirror(spark, str(tmp_path), films, exact=True, buckets=64)
+    image = lambda i, title: None if i is None else (i, title, None)
+    feed = lambda rows: spark.createDataFrame(
+        [(seq, op, image(a, "?"), image(b, f"{seq}"), dt.datetime(2025, 1, 1)) for seq, op, a, b in rows], TABLE_SPECS["film_changes"].schema)
+    first = [(i, "update", i, i) for i in range(1, 8)] + [(20, "update", 8, 9000), (21, "delete", 9, None)]
+    mirror.apply(feed(first), 0)
+    before = mirror.texts.record()
+    late = [(10, "update", 8, 8), (5, "update", 5, 5), (30, "update", 9000, 9001)]  # seq 10 came before film 8 moved; 5 is a repeat
+    ids = sorted(r.film_id for r in mirror.apply(feed(late), 1).collect())
+    after = mirror.texts.record()
+    assert ids == [5, 8, 9000, 9001]
+    assert 0 < sum(after[b] != before.get(b) for b in after) <= len(ids)
+    got = {r.film_id: r.title for r in mirror.read_latest().filter("title <> 'T'").collect()}
+    assert got == {**{i: str(i) for i in range(1, 8)}, 9001: "30"}
+    assert mirror.read_latest().count() == 5000 - 1
+    assert rows(mirror.read_latest()) == rows(apply_mirror_changes(films, feed(first + late).dropDuplicates(["seq"]), exact=True))
+
+
+def test_a_bucketed_table_starts_again_from_the_change_before(spark, tmp_path):
+    table = lambda: BucketedTable(spark, str(tmp_path), "t", "id bigint, n int", ["id"], buckets=4)
+    numbered = lambda n, *ids: spark.createDataFrame([(i, n) for i in ids], "id bigint, n int")
+    assert table().read_latest().isEmpty()
+    table().replace(0, numbered(0, *range(20)))
+    for _ in range(2):  # the second time as after a stop in which the change was written, but not acknowledged
+        table().replace(1, numbered(1, 3, 4), numbered(0, 3, 4, 5))
+    assert sorted(tuple(r) for r in table().read_latest().collect()) == sorted([(i, 0) for i in range(20) if i not in (3, 4, 5)] + [(3, 1), (4, 1)])
+    one = table()
+    for version in range(2, 9):
+        one.replace(version, numbered(version, 3), numbered(0, 3))
+    assert {r.n for r in table().read_latest().filter("id = 3").collect()} == {8}
+    assert len(list(tmp_path.glob("t/by=4/data/v=*/bucket=*/"))) < 4 + 2 + 4
