@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relspark.session import checkpoint_root
+
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per key: the row whose ``order`` columns are greatest, compared left to right.
@@ -40,3 +42,22 @@ def ordered_concat(value: str, order: list[str] | str, sep: str) -> Column:
     order = [order] if isinstance(order, str) else order
     order_sql = ", ".join(f"`{o}`" for o in order)
     return F.expr(f"listagg(`{value}`, '{sep}') WITHIN GROUP (ORDER BY {order_sql})")
+
+
+#: A group with more than one in this many of all rows is large; there are never more large groups than this.
+LARGE_GROUPS = 1000
+
+
+def with_group_values(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """Add aggregates of each row's group to the row; rows with a NULL key get NULL.
+
+    The few large groups go to all tasks, where their rows are, so that no group's rows have to meet in one task. The
+    others are joined by their key.
+    """
+    checkpoint_root(df.sparkSession)
+    groups = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"), *[v.alias(n) for n, v in values.items()]).checkpoint()
+    every = groups.agg(F.sum("_rows")).first()[0] or 0
+    large = F.broadcast(groups.filter(F.col("_rows") * LARGE_GROUPS > every).drop("_rows"))
+    rest = groups.filter(F.col("_rows") * LARGE_GROUPS <= every).drop("_rows")
+    others = df.join(large.select(key), key, "left_anti").join(rest, key, "left")
+    return df.join(large, key).select(*df.columns, *values).unionByName(others)

@@ -18,8 +18,8 @@ from relspark.functions.columns import (
     starts_with_ci,
     tokens,
 )
+from relspark.operators.intervals import band_join
 from relspark.operators.relational import (
-    band_join,
     except_distinct_collated,
     filter_by_child_count,
     groups_above_cohort_max,

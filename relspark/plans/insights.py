@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from relspark.functions.columns import days_between
+from relspark.operators.intervals import overlapping
 from relspark.sources.tables import RentalTables
 
 
@@ -164,6 +165,25 @@ SELECT strftime(create_date, '%Y-%m') AS cohort, count(*) AS renters,
     round(avg(CASE WHEN coalesce(last >= create_date + INTERVAL 12 MONTH, false) THEN 1 ELSE 0 END), 4) END AS retained_12m
 FROM r GROUP BY 1"""
 
+
+def overlapping_rentals(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00", bin_days: int = 7) -> DataFrame:
+    """Pairs of rentals of one copy that overlap in time, which can't both be right.
+
+    A rental that is still out lasts until ``as_of``. Rentals meet within ``bin_days`` days of the same copy, so a copy
+    with very many rentals is spread over time.
+    """
+    until = F.lit(as_of).cast("timestamp_ntz")
+    rentals = RentalTables(spark, base_dir).rental.select(
+        "inventory_id", "rental_id", "rental_date", F.least(F.coalesce("return_date", until), until).alias("until")).distinct()
+    rentals = rentals.filter("rental_date < until")
+    day = lambda c: F.floor(F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")) / bin_days)
+    first = F.struct("a.rental_date", "a.rental_id") < F.struct("b.rental_date", "b.rental_id")
+    pairs = overlapping(rentals, rentals, ["inventory_id"], F.col("rental_date"), F.col("until"), day("rental_date"), day("until"),
+                        first & (F.col("a.rental_id") != F.col("b.rental_id")))
+    return pairs.select("a.inventory_id", F.col("a.rental_id").alias("first_rental_id"), F.col("b.rental_id").alias("second_rental_id"),
+                        F.col("b.rental_date").alias("overlap_start"), F.least("a.until", "b.until").alias("overlap_end"))
+
+
 TOP_FILMS_BY_STORE_SQL = """
 WITH c AS (SELECT i.store_id, i.film_id, count(*) AS rentals
            FROM (SELECT DISTINCT rental_id, inventory_id FROM rental) r
@@ -198,3 +218,10 @@ f AS (SELECT o.*, away = copies AS none_left, lag(away = copies, 1, false) OVER
 SELECT c.film_id, c.store_id, c.copies, count(*) FILTER (none_left AND NOT before) AS stockouts,
   coalesce(sum(epoch_us(u) - epoch_us(t)) FILTER (none_left), 0) / 86400e6 AS stockout_days
 FROM c LEFT JOIN f ON f.film_id = c.film_id AND f.store_id = c.store_id GROUP BY 1, 2, 3"""
+
+OVERLAPPING_RENTALS_SQL = """
+WITH r AS (SELECT DISTINCT inventory_id, rental_id, rental_date AS s,
+             least(coalesce(return_date, TIMESTAMP '2025-01-01'), TIMESTAMP '2025-01-01') AS e FROM rental WHERE s < e)
+SELECT a.inventory_id, a.rental_id AS first_rental_id, b.rental_id AS second_rental_id, b.s AS overlap_start, least(a.e, b.e) AS overlap_end
+FROM r a JOIN r b ON a.inventory_id = b.inventory_id AND a.rental_id <> b.rental_id AND (a.s, a.rental_id) < (b.s, b.rental_id)
+  AND b.s < a.e"""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relspark.functions.columns import month_name, year_month
-from relspark.operators.aggregates import latest_per_key, share_of_total
-from relspark.session import fresh_path
+from relspark.operators.aggregates import latest_per_key, share_of_total, with_group_values
+from relspark.session import checkpoint_root, fresh_path
 from relspark.sources.tables import RentalTables
 
 # Which delivery of a payment is current: latest last_update, then the tie-breakers.
@@ -123,6 +123,33 @@ def store_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("revenue"))
 
 
+def unusual_payments(spark: SparkSession, base_dir: str, factor: int = 5) -> DataFrame:
+    """Payments of more than ``factor`` times the customer's mean, with the customer's figures and largest payment."""
+    checkpoint_root(spark)
+    cur = current_payments(RentalTables(spark, base_dir).payment).select("payment_id", "customer_id", "amount").checkpoint()
+    amount = F.col("amount")
+    figures = {"payments": F.count("*"), "total": F.sum(amount).cast("decimal(18,2)"), "largest": F.max(amount)}
+    above = (amount > 0) & (amount * F.col("payments") > F.lit(factor) * F.col("total"))
+    return with_group_values(cur, "customer_id", figures).filter(above)
+
+
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments and revenue by year, store and film category, with all subtotals; NULL stands for all.
+
+    Sales are summed per year, store and film first. Only levels with a category meet the categories, so a film in
+    several counts once in the others.
+    """
+    db = RentalTables(spark, base_dir)
+    films = payments_with_copy(db).join(db.inventory.select("inventory_id", "store_id", "film_id"), "inventory_id").groupBy(
+        F.year("payment_date").alias("year"), "store_id", "film_id").agg(F.count("*").alias("payments"), F.sum("amount").alias("revenue"))
+    categories = db.film_category.select("film_id", F.col("name").alias("category")).distinct()
+    sums = F.sum("payments").alias("payments"), F.sum("revenue").cast("decimal(18,2)").alias("revenue")
+    whole = films.cube("year", "store_id").agg(*sums).withColumn("category", F.lit(None).cast("string")).filter("payments > 0")
+    columns = [F.col(c) for c in ("year", "store_id", "category")]
+    levels = [columns, [columns[0], columns[2]], columns[1:], columns[2:]]
+    return films.join(categories, "film_id").groupingSets(levels, *columns).agg(*sums).unionByName(whole)
+
+
 # DuckDB reference SQL: one current row per payment id.
 CURRENT_PAYMENTS_SQL = """
 cur AS (
@@ -167,6 +194,23 @@ FROM cur c JOIN r ON c.rental_id = r.rental_id JOIN inventory i ON r.inventory_i
 GROUP BY 1, 2"""
 
 
+UNUSUAL_PAYMENTS_SQL = f"""WITH {CURRENT_PAYMENTS_SQL},
+c AS (SELECT customer_id, count(*) AS payments, CAST(sum(amount) AS DECIMAL(18,2)) AS total, max(amount) AS largest FROM cur GROUP BY 1)
+SELECT payment_id, cur.customer_id, amount, payments, total, largest FROM cur JOIN c ON c.customer_id = cur.customer_id
+WHERE amount > 0 AND CAST(amount AS DECIMAL(38,2)) * payments > 5 * total"""
+
+SALES_CUBE_SQL = f"""WITH {CURRENT_PAYMENTS_SQL},
+r AS (SELECT DISTINCT rental_id, inventory_id FROM rental),
+s AS (SELECT CAST(year(payment_date) AS INTEGER) AS year, i.store_id, i.film_id, amount
+      FROM cur JOIN r ON cur.rental_id = r.rental_id JOIN inventory i ON i.inventory_id = r.inventory_id),
+c AS (SELECT DISTINCT film_id, name AS category FROM film_category)
+SELECT year, store_id, NULL AS category, count(*) AS payments, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue
+FROM s GROUP BY CUBE (year, store_id) HAVING count(*) > 0
+UNION ALL
+SELECT year, store_id, category, count(*), CAST(sum(amount) AS DECIMAL(18,2)) FROM s JOIN c ON c.film_id = s.film_id
+GROUP BY GROUPING SETS ((year, store_id, category), (year, category), (store_id, category), (category))"""
+
+
 def current_payments_between(db: RentalTables, start, end) -> DataFrame:
     """Current payment rows with ``start <= payment_date < end``.
 

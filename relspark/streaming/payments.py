@@ -84,7 +84,8 @@ def make_totals_batch(spark: SparkSession, root: str, keys: list[str],
     return apply, result
 
 
-def _run(stream: DataFrame, apply, checkpoint: str, trigger: dict | None):
+def run_on_versions(stream: DataFrame, apply, checkpoint: str, trigger: dict | None):
+    """Start a stream that hands each micro-batch's updated payment versions to ``apply``."""
     writer = payment_versions(stream).writeStream.outputMode("update").foreachBatch(apply) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -105,7 +106,7 @@ def daily_revenue_job(spark: SparkSession, source_dir: str, root: str, trigger:
         return df.select(F.to_date("payment_date").alias("day"), "n", "amount")
     apply, result = make_totals_batch(spark, root, ["day"], keyed, _daily_present)
     stream = read_stream(spark, source_dir, "payment", max_files_per_trigger)
-    return _run(stream, apply, f"{root}/checkpoint", trigger), result
+    return run_on_versions(stream, apply, f"{root}/checkpoint", trigger), result
 
 
 def daily_revenue_result(result: VersionedTable) -> DataFrame:
@@ -132,7 +133,7 @@ def sales_by_store_job(spark: SparkSession, source_dir: str, tables_dir: str, ro
         return _store_labels(db, per_store).select("store_id", "store", "manager", "total_sales")
     apply, result = make_totals_batch(spark, root, ["store_id"], keyed, present)
     stream = read_stream(spark, source_dir, "payment", max_files_per_trigger)
-    return _run(stream, apply, f"{root}/checkpoint", trigger), result
+    return run_on_versions(stream, apply, f"{root}/checkpoint", trigger), result
 
 
 def sales_by_store_result(spark: SparkSession, tables_dir: str, result: VersionedTable) -> DataFrame:

@@ -22,7 +22,7 @@ JOBS = [
     adhoc.customers_with_n_rentals, adhoc.film_copies_in_range, adhoc.films_sharing_rating,
     adhoc.keyword_search, adhoc.approx_active_renters_by_month, adhoc.approx_rental_days_percentiles,
     insights.top_films_by_store, insights.late_returns_by_category, insights.customer_retention_by_cohort,
-    insights.store_rental_utilisation,
+    insights.store_rental_utilisation, insights.overlapping_rentals, payments.unusual_payments, payments.sales_cube,
 ]
 
 # The band join is a range join by definition: its nested loop meets a broadcast band table.

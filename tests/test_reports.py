@@ -24,6 +24,9 @@ CASES = [
     (insights.late_returns_by_category, insights.LATE_RETURNS_BY_CATEGORY_SQL),
     (insights.customer_retention_by_cohort, insights.CUSTOMER_RETENTION_BY_COHORT_SQL),
     (insights.store_rental_utilisation, insights.STORE_RENTAL_UTILISATION_SQL),
+    (insights.overlapping_rentals, insights.OVERLAPPING_RENTALS_SQL),
+    (payments.unusual_payments, payments.UNUSUAL_PAYMENTS_SQL),
+    (payments.sales_cube, payments.SALES_CUBE_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from relspark.operators.changes import apply_mirror_changes
 from relspark.plans import routines, views
 from relspark.sources.tables import TABLE_SPECS, read_stream
-from relspark.streaming import copies, film_text
+from relspark.streaming import alerts, copies, film_text
 from relspark.streaming import payments as streams
 from relspark.streaming.state import BucketedTable, VersionedTable
 from relspark.plans.maintenance import film_text_sync_batch
@@ -73,6 +73,15 @@ def test_daily_revenue_survives_restart(spark, tables_dir):
     assert_same_rows(got, tables_dir, sql)
 
 
+def test_spending_alerts_survive_restart(spark, tables_dir):
+    folder, restore = two_phase(stage_deliveries(tables_dir, "payment", 4))
+    root = tempfile.mkdtemp(prefix="alerts-")
+    alerts.spending_alerts_job(spark, folder, root, max_files_per_trigger=1)
+    restore()
+    _, found = alerts.spending_alerts_job(spark, folder, root, max_files_per_trigger=1)
+    assert_same_rows(found.read_latest(), tables_dir, alerts.SPENDING_ALERTS_STREAM_SQL)
+
+
 def test_sales_by_store_stream_equals_batch(spark, tables_dir):
     folder, restore = two_phase(stage_deliveries(tables_dir, "payment", 4))
     root = tempfile.mkdtemp(prefix="store-sales-")
