@@ -49,15 +49,20 @@ LARGE_GROUPS = 1000
 
 
 def with_group_values(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
-    """Add aggregates of each row's group to the row; rows with a NULL key get NULL.
+    """Add aggregates of each row's group to the row; rows with a NULL key get NULL."""
+    groups = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"), *[v.alias(n) for n, v in values.items()])
+    return join_groups(df, key, groups, "_rows").drop("_rows")
+
+
+def join_groups(df: DataFrame, key: str, groups: DataFrame, size: str) -> DataFrame:
+    """Join rows with one row for each value of their key, whose column ``size`` tells how many rows have it.
 
     The few large groups go to all tasks, where their rows are, so that no group's rows have to meet in one task. The
-    others are joined by their key.
+    others are joined by their key. Rows without a group get NULL.
     """
     checkpoint_root(df.sparkSession)
-    groups = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"), *[v.alias(n) for n, v in values.items()]).checkpoint()
-    every = groups.agg(F.sum("_rows")).first()[0] or 0
-    large = F.broadcast(groups.filter(F.col("_rows") * LARGE_GROUPS > every).drop("_rows"))
-    rest = groups.filter(F.col("_rows") * LARGE_GROUPS <= every).drop("_rows")
-    others = df.join(large.select(key), key, "left_anti").join(rest, key, "left")
-    return df.join(large, key).select(*df.columns, *values).unionByName(others)
+    groups = groups.checkpoint()
+    every = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.filter(F.col(size) * LARGE_GROUPS > every))
+    others = df.join(large.select(key), key, "left_anti").join(groups.filter(F.col(size) * LARGE_GROUPS <= every), key, "left")
+    return df.join(large, key).select(*others.columns).unionByName(others)
