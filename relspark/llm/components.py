@@ -38,10 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def grouped(documents: DataFrame, radius: int, masks: Masks) -> DataFrame:
-    """Add component_id to rows of doc_id and fingerprint: the smallest doc_id reachable over close fingerprints."""
+    """Add to rows of doc_id and fingerprint the root fingerprint of their component, and component_id, its smallest doc_id."""
     roots = connected_components(links_within(documents, radius, masks)).withColumnsRenamed(
         {"node": "fingerprint", "component": "root"})
     least = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(roots, "fingerprint", "left")
     least = least.withColumn("root", F.coalesce("root", "fingerprint"))
     whole = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    return documents.join(least.join(whole, "root").select("fingerprint", "component_id"), "fingerprint")
+    return documents.join(least.join(whole, "root").select("fingerprint", "root", "component_id"), "fingerprint")

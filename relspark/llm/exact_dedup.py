@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relspark.llm.corpus import BLANK, read_documents, whole_text
+from relspark.operators.aggregates import join_groups
 from relspark.session import checkpoint_root
 
 #: A chunk ends with the first punctuation mark after 1,024 characters, after 8,192, or with the text.
@@ -56,7 +57,7 @@ def group_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     alike = recipes.groupBy("recipe", "doc_id", "size", "row_hash").agg(F.count("*").alias("n"))
     best = F.min(F.struct(-F.col("size"), F.col("doc_id").isNull(), "doc_id", "row_hash", "n"))
     groups = alike.groupBy("recipe").agg(F.sum("n").alias("group_size"), best.alias("best"))
-    joined = recipes.join(groups, "recipe").select(
+    joined = join_groups(recipes, "recipe", groups, "group_size").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row_hash") == F.col("best.row_hash")).alias("kept"), "text_sha256", "row_hash",
         ((F.col("row_hash") == F.col("best.row_hash")) & (F.col("best.n") > 1)).alias("repeated"))
@@ -66,8 +67,16 @@ def group_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
 
 
 def row_hash(docs: DataFrame) -> Column:
-    """Tells rows apart that share an id."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith("map")])
+    """128 bits that tell rows apart that share an id. Columns with maps, which have no order, don't count."""
+    columns = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("b"), *columns).alias("b"))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +86,8 @@ def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents with one of each group of equal texts, all columns as they are."""
-    stay = group_copies(docs).filter("kept").select(F.col("row_hash").alias("_row_hash"))
-    rows = docs.withColumn("_row_hash", row_hash(docs)).join(stay, "_row_hash", "left_semi")
-    alike = Window.partitionBy("_row_hash").orderBy(F.lit(0))  # rows alike in every column; usually one
-    return rows.withColumn("_nth", F.row_number().over(alike)).filter("_nth = 1").drop("_nth", "_row_hash")
+    row, nth = free_name(docs, "_row_hash"), free_name(docs, "_nth")
+    stay = group_copies(docs).filter("kept").select(F.col("row_hash").alias(row))
+    rows = docs.withColumn(row, row_hash(docs)).join(stay, row, "left_semi")
+    alike = Window.partitionBy(row).orderBy(F.lit(0))  # rows alike in every column; usually one
+    return rows.withColumn(nth, F.row_number().over(alike)).filter(F.col(nth) == 1).drop(nth, row)

@@ -68,7 +68,7 @@ class Profiles:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The nearest language and how near it is: 1 for the same ranking, 0 for nothing in common."""
-        own = ranked(text, self.size)
+        own = ranked(text, self.size) if any(map(str.isalpha, text or "")) else ()
         if not len(own) or not self.languages:
             return UNKNOWN, 0.0
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from relspark.llm.components import grouped
 from relspark.llm.corpus import read_documents, ship_library, whole_text
-from relspark.llm.exact_dedup import row_hash
+from relspark.llm.exact_dedup import free_name, row_hash
 from relspark.llm.hamming import hex_digits, signed
 from relspark.session import checkpoint_root
 
@@ -57,10 +57,10 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, text: str = "text",
                 doc_id: str = "doc_id") -> DataFrame:
-    """doc_id, row_hash, fingerprint (bigint) and component_id of every document.
+    """doc_id, row_hash, fingerprint (bigint), root and component_id of every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked; the component
-    is the smallest doc_id reachable over links. NULL counts as the empty text.
+    is the smallest doc_id reachable over links; its root is one of its fingerprints. NULL counts as the empty text.
     """
     checkpoint_root(docs.sparkSession)
     ship_library(docs.sparkSession)
@@ -83,9 +83,11 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; all columns as they are.
 
-    Documents without an id are kept, since nothing tells which of them comes first.
+    In a group without any id, one of the documents stays, the same one in every run.
     """
     groups = near_groups(docs)
-    dropped = groups.filter("doc_id <> component_id").select(F.col("row_hash").alias("_row_hash"))
-    rows = docs.withColumn("_row_hash", row_hash(docs))
-    return rows.join(dropped, "_row_hash", "left_anti").drop("_row_hash")
+    nameless = groups.filter("component_id IS NULL").groupBy("root").agg(F.min("row_hash").alias("stays"))
+    others = groups.filter("component_id IS NULL").join(nameless, "root").filter("row_hash <> stays")
+    dropped = groups.filter("component_id IS NOT NULL AND NOT doc_id <=> component_id").select("row_hash").union(others.select("row_hash"))
+    row = free_name(docs, "_row_hash")
+    return docs.withColumn(row, row_hash(docs)).join(dropped.withColumnRenamed("row_hash", row), row, "left_anti").drop(row)

@@ -10,6 +10,8 @@ them. Values without a telling name or form are reported only if they look live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,36 @@ LIVE_OWNERS = 1
 #: A value in more distinct texts than this is an example, whoever owns them.
 LIVE_TEXTS = 10
 
+#: States of a running sum that are copied at most for each item.
+BLOCK = 64
+
 SPANS = "array<struct<start: int, rank: int, kind: string, end: int, secret: string>>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is named, even within loops."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each item. ``step`` takes the state before and the item.
+
+    States are gathered in blocks, as adding to one long array would copy it for each item.
+    """
+    def block(done: Column, some: Column) -> Column:
+        last = F.when(F.size(done) > 0, F.element_at(F.element_at(done, -1), -1)).otherwise(first)
+        # Each block starts with the state before it, which is left out in the end.
+        return F.concat(done, F.array(F.aggregate(some, F.array(last), lambda states, x: F.concat(
+            states, F.array(step(F.element_at(states, -1), x))))))
+
+    def states(items: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")), lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+        none = F.filter(F.array(F.array(first)), lambda x: F.lit(False))
+        return F.when(F.size(items) > 0, F.flatten(F.transform(F.aggregate(blocks, none, block), lambda x: F.slice(x, 2, BLOCK))))
+
+    return let(items, states)
+
+
 def spans(text: Column, kind: str) -> Column:
     """The matches of one kind with their places, in code points, and a hash of each value.
 
@@ -44,17 +73,33 @@ def spans(text: Column, kind: str) -> Column:
         F.transform(F.split(text, pattern), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    ends = lambda matches: running(F.transform(matches, lambda x: x["gap"] + x["size"]), F.lit(0), lambda end, x: end + x)
+    matches = let(F.filter(found, lambda x: x["size"].isNotNull()), lambda x: F.arrays_zip(x.alias("match"), ends(x).alias("end")))
+    placed = F.filter(matches, lambda x: F.length(x["match"]["value"]) >= least)
+    every = F.transform(placed, lambda x: F.struct(
+        (x["end"] - x["match"]["size"]).alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
+        x["end"].alias("end"), F.sha2(x["match"]["value"], 256).alias("secret")))
+    return F.when(text.rlike(pattern), every.cast(SPANS)).otherwise(F.array().cast(SPANS))
+
+
+def apart(found: Column, base: Column) -> Column:
+    """The spans of ``found`` that overlap none of ``base``, found in two passes in order of place."""
+    own = lambda x: ~x["kind"].isin(*TELLING)
+    state = lambda edge, hidden, span: F.struct(edge.alias("edge"), hidden.alias("hidden"), span.alias("span"))
+
+    def forward(before: Column, x: Column) -> Column:
+        """``edge`` is how far the base spans reach so far."""
+        return state(F.when(own(x), before["edge"]).otherwise(F.greatest(before["edge"], x["end"])), own(x) & (before["edge"] > x["start"]), x)
 
-    def add(done: Column, match: Column) -> Column:
-        start = done["at"] + match["gap"]
-        span = F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
-                        (start + match["size"]).alias("end"), F.sha2(match["value"], 256).alias("secret"))
-        more = F.when(F.length(match["value"]) >= least, F.array(span)).otherwise(F.array().cast(SPANS))
-        return F.struct((start + match["size"]).alias("at"), F.concat(done["spans"], more.cast(SPANS)).alias("spans"))
+    def backward(after: Column, x: Column) -> Column:
+        """``edge`` is where the next base span starts."""
+        span = x["span"]
+        return state(F.when(own(span), after["edge"]).otherwise(span["start"]), x["hidden"] | own(span) & (after["edge"] < span["end"]), span)
 
-    matches = F.filter(found, lambda x: x["size"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matches, first, add)["spans"]).otherwise(F.array().cast(SPANS))
+    nowhere = F.lit(None).cast(SPANS.removeprefix("array<").removesuffix(">"))
+    there = running(F.array_sort(F.concat(base, found)), state(F.lit(0), F.lit(False), nowhere), forward)
+    back = running(F.reverse(there), state(F.lit((1 << 31) - 1), F.lit(False), nowhere), backward)
+    return F.transform(F.filter(back, lambda x: own(x["span"]) & ~x["hidden"]), lambda x: x["span"])
 
 
 def listed(found: Column) -> Column:
@@ -89,8 +134,8 @@ def scan_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, live_texts: in
     live = live.groupBy("row_hash").agg(F.collect_set("span").alias("live"))
     judged = found.join(live, "row_hash", "left").withColumn("live", F.coalesce("live", F.array().cast(SPANS)))
     base = F.concat(*TELLING)
-    overlaps = lambda x: F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-    added = F.filter("live", lambda x: ~x["kind"].isin(*TELLING) & ~overlaps(x))
+    others = F.filter("live", lambda x: ~x["kind"].isin(*TELLING))
+    added = F.when(F.size(others) > 0, apart(others, base)).otherwise(F.array().cast(SPANS))
     n_live = F.size(F.filter("live", lambda x: x["kind"].isin(*TELLING))) + F.size(added)
     return judged.select(
         "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in TELLING], F.sha2(listed(base), 256).alias("base_sha256"),

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from relspark.llm.corpus import read_documents, ship_library
-from relspark.llm.word_cache import WordCache
+from relspark.llm.word_cache import WordCache, packed
 
 MODEL = "piece_bpe_32k.model"
 BLANK_MARK = "▁"
@@ -33,6 +33,8 @@ WORDS = re.compile(f"{BLANK_MARK}*[^{BLANK_MARK}]+|{BLANK_MARK}+")
 #: Most models' pieces don't mix letters, digits and other characters either.
 RUNS = re.compile(rf"{BLANK_MARK}*(?:[^\W\d_]+|\d|_+|[^\w{BLANK_MARK}]+)|{BLANK_MARK}+")
 STABLE_PAIRS = 300_000
+#: Blanks, wide and joined letters and marks that the usual normalisers change.
+NORMALISED = " Ａ  ﬁ ½ É e\u0301 "
 #: Texts that a worker holds with their ids at a time.
 TEXTS_AT_ONCE = 256
 
@@ -51,11 +53,13 @@ class PieceTransducer:
         mixed = [re.escape(p) for p in self.ids if RUNS.findall(p) != [p]]
         self.mixed = re.compile("|".join(mixed) or r"(?!)")
         self.stable: dict[tuple[str, str], bool] = {}
-        self.words = WordCache(lambda words: map(self.segment, words))
+        self.words = WordCache(lambda words: (packed(self.segment(w)) for w in words))
 
     @classmethod
     def load(cls, model_file: str) -> PieceTransducer:
         model = SentencePieceProcessor(model_file=model_file)
+        if model.normalize(NORMALISED) != BLANK_MARK + NORMALISED.replace(" ", BLANK_MARK):
+            raise ValueError("only models that leave texts as they are, but for a blank in front, can be compiled")
         every = range(model.get_piece_size())
         special = {i for i in every if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         return cls([model.id_to_piece(i) for i in every], [model.get_score(i) for i in every],

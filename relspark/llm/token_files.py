@@ -21,20 +21,27 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # read when the library is imported; Spark's tasks share the cores
+from tokenizers import Tokenizer
+
 from relspark.llm.corpus import read_documents, ship_library, whole_text
-from relspark.llm.word_cache import WordCache
+from relspark.llm.word_cache import WordCache, packed
 from relspark.session import fresh_path
 
 TOKENIZER = "word_bpe_49k.json"
 END = 2
+#: Ends the last token of a word.
+WORD_END = "</w>"
 BLOCK = 128
 #: The share of a block's values that its width must hold; the others are exceptions.
 HELD = 0.95
 SEGMENT_IDS = 1 << 19
 
 #: Places where the tokenizer always parts a text: around blanks and line ends, and between a word and the
-#: punctuation after it.
-WORDS = re.compile(r"[^\W\d_]+(?=[ \n.,*#$%&!?;:()])|[^ \n]+")
+#: punctuation after it, if the word's last letter is one that stays a letter when the tokenizer normalises it.
+WORDS = re.compile(r"[^\W\d_]++(?<=[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF])(?=[ \n.,*#$%&!?;:()])|[^ \n]+")
+#: Unseen words that are encoded in one go.
+WORDS_AT_ONCE = 1000
 
 SEGMENT = "part int, segment int, n_ids long, doc_ids array<bigint>, lengths array<int>, blocks binary"
 
@@ -89,25 +96,47 @@ def unpack(data: bytes) -> np.ndarray:
     return (rows + low[:, None]).reshape(-1)[:count]
 
 
+class WordEncoder:
+    """Encodes words one by one, but hands many to the tokenizer as one text, which takes less than half the time."""
+
+    def __init__(self, model: Tokenizer):
+        self.model, self.last = model, np.zeros(model.get_vocab_size(), bool)
+        self.last[[i for token, i in model.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def __call__(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at:at + WORDS_AT_ONCE]
+            plain = [w for w in some if w.isalpha()]
+            known = dict(zip(plain, self.joined(plain)))
+            rest = [w for w in some if w not in known]
+            known |= zip(rest, (packed(x.ids) for x in self.model.encode_batch_fast(rest, add_special_tokens=False)))
+            yield from map(known.__getitem__, some)
+
+    def joined(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word, or nothing if the tokenizer parts one of them."""
+        ids = np.array(self.model.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        raw = ids.tobytes()
+        # A word has at least one ending token, so as many endings as words mean one each.
+        return [raw[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(words) else []
+
+
 LOADED: dict[str, WordCache] = {}
 
 
 def tokenizer(name: str) -> WordCache:
     """The worker's own copy of a tokenizer file that the session ships to every executor."""
     if name not in LOADED:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer  # reads the setting when it is imported
-
-        model = Tokenizer.from_file(SparkFiles.get(name))
-        LOADED[name] = WordCache(lambda words: (x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)))
+        LOADED[name] = WordCache(WordEncoder(Tokenizer.from_file(SparkFiles.get(name))))
     return LOADED[name]
 
 
 def parted_at_blanks(tokenizer_file: str) -> bool:
-    """Whether the tokenizer parts texts as WORDS does: it drops blanks and separates words from other marks."""
+    """Whether the tokenizer parts texts as WORDS does: it drops blanks, separates words from other marks and marks word ends."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        steps = json.load(file)["pre_tokenizer"]["pretokenizers"]
-    return steps[0]["type"] == "Split" and r"[\p{L}]+" in steps[0]["pattern"]["Regex"] and steps[0]["behavior"] == "Removed"
+        found = json.load(file)
+    steps = found["pre_tokenizer"]["pretokenizers"]
+    return found["model"].get("end_of_word_suffix") == WORD_END and steps[0]["type"] == "Split" and r"[\p{L}]+" in steps[0]["pattern"]["Regex"] and steps[0]["behavior"] == "Removed"
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int = END) -> None:
@@ -133,6 +162,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int = END
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 held.append(None if doc_id is pd.NA else int(doc_id))
+                # The tokenizer makes letters small in any case; done first, fewer words differ.
+                text = text.lower() if text.isascii() else text
                 ids.append(np.append(words.ids(WORDS.findall(text)), np.uint32(end)))
                 size += len(ids[-1])
                 if size >= SEGMENT_IDS:

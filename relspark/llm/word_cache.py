@@ -8,16 +8,23 @@ import numpy as np
 
 #: Words that a worker remembers; the cache starts afresh beyond.
 CACHED_WORDS = 500_000
+#: Longer words aren't remembered, so an entry takes a few hundred bytes at most. Texts without blanks have paragraphs
+#: for words, which hardly ever come again.
+LONGEST = 40
+
+
+def packed(ids: Iterable[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 class WordCache:
     """Remembers the ids of words, packed as little-endian 32-bit integers.
 
-    ``encode`` turns a list of unseen words into their lists of ids. Words repeat far more
+    ``encode`` turns a list of unseen words into their packed ids. Words repeat far more
     often than texts do, so most of a text is put together from what is already known.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = CACHED_WORDS):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHED_WORDS):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def ids(self, words: list[str]) -> np.ndarray:
@@ -26,5 +33,9 @@ class WordCache:
             if len(self.known) + len(unseen) > self.limit:
                 self.known.clear()
                 unseen = list(set(words))
-            self.known.update(zip(unseen, (np.array(x, "<u4").tobytes() for x in self.encode(unseen))))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            self.known.update(zip(unseen, self.encode(unseen)))
+        found = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        for word in unseen:
+            if len(word) > LONGEST:
+                del self.known[word]
+        return found

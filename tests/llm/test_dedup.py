@@ -29,6 +29,20 @@ def test_near_copies_are_linked(docs, rows):
     assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == sorted(set(want.values()))
 
 
+def test_stages_keep_odd_columns_and_drop_copies_without_an_id(spark):
+    """Columns named like those that the stages add, a struct that holds a map, and groups whose documents have no id."""
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(None, text), (None, text + " "), (None, text), (5, "other words here"), (None, "Other words here"), (7, "a b c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"_row_hash": F.lit(1), "_nth": F.lit("n"), "s": F.struct(F.create_map(F.lit(1), F.lit(2)).alias("m"))})
+    for stage, left in ((drop_copies, [(None, text + " "), (None, "Other words here"), (5, "other words here"), (7, "a b c d")]),
+                        (drop_near_copies, [(None, None), (5, "other words here"), (7, "a b c d")])):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        got = sorted(((r.doc_id, r.text if r.doc_id or stage is drop_copies else None) for r in kept.collect()), key=str)
+        assert got == sorted(left, key=str)
+
+
 def test_links_are_whole_when_buckets_are_dealt_out_again(spark):
     """Buckets of at most 32 fingerprints force several levels of masks."""
     prints = {i: (i * 7 ^ i << 40) & 0xFFF00000000FF for i in range(150)}

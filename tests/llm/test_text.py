@@ -1,4 +1,5 @@
 import os
+import random
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,8 @@ from relspark.llm.language import UNKNOWN, held_out, identify, keep_identified,
 from relspark.llm.mixing import count_words, draw_slots, measured_sources, mix, mixed_documents, share_out, source_key
 from relspark.llm.secret_scan import scan_secrets
 from relspark.llm.sentence_pieces import MODEL, PieceTransducer, encode_pieces
-from relspark.llm.token_files import TOKENIZER, pack, read_tokens, unpack, write_tokens
+from relspark.llm.token_files import TOKENIZER, WORDS, WordEncoder, pack, read_tokens, unpack, write_tokens
+from relspark.llm.word_cache import LONGEST, WordCache
 from relspark.session import fresh_path
 from tests.llm import brute
 
@@ -36,6 +38,36 @@ def test_token_files_hold_every_document_in_order(spark, docs, rows):
     assert got == brute.token_table(rows, Tokenizer.from_file(os.path.join(FOLDER, TOKENIZER)))
 
 
+ODD_LETTERS = ["a", "B", "é", "İ", "Σ", "(", ".", " ", "\n", "'s", "7", "½", "ﬁ", "漢", "か\u3099", "\u0958", "e\u0301", "\u0338", "<", "\xa0", "_", "ǅ"]
+
+
+def test_words_are_encoded_as_in_their_text():
+    """Random texts of letters that change when a tokenizer normalises them, and a cache that starts afresh many times."""
+    model, rng = Tokenizer.from_file(os.path.join(FOLDER, TOKENIZER)), random.Random(1)
+    words = WordCache(WordEncoder(model), limit=2000)
+    texts = ["".join(rng.choices(ODD_LETTERS, k=rng.randrange(12))) for _ in range(20_000)] + ["漢字" * 500, "İ(", "word " * 3000]
+    for text, want in zip(texts, model.encode_batch(texts, add_special_tokens=False)):
+        assert words.ids(WORDS.findall(text)).tolist() == want.ids
+    assert max(map(len, words.known)) <= LONGEST
+
+
+def test_models_that_change_texts_are_refused(tmp_path):
+    from sentencepiece import sentencepiece_model_pb2
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(PIECES, "rb") as file:
+        model.ParseFromString(file.read())
+    model.normalizer_spec.remove_extra_whitespaces = True
+    (tmp_path / "other.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="leave texts as they are"):
+        PieceTransducer.load(str(tmp_path / "other.model"))
+
+
+def test_texts_without_letters_have_no_language(docs):
+    profiles = learn_profiles(docs)
+    assert [profiles.predict(t)[0] for t in ("½", "① ②", "12 34", "", None)] == [UNKNOWN] * 5
+    assert profiles.predict("½ the and whing")[0] == "en"
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return PieceTransducer.load(PIECES), SentencePieceProcessor(model_file=PIECES)
