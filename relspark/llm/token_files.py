@@ -13,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ SEGMENT_IDS = 1 << 19
 WORDS = re.compile(r"[^\W\d_]++(?<=[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF])(?=[ \n.,*#$%&!?;:()])|[^ \n]+")
 #: Unseen words that are encoded in one go.
 WORDS_AT_ONCE = 1000
+#: Characters of text whose words are looked up together.
+CHARS_AT_ONCE = 1 << 20
 
 SEGMENT = "part int, segment int, n_ids long, doc_ids array<bigint>, lengths array<int>, blocks binary"
 
@@ -97,24 +100,31 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes words one by one, but hands many to the tokenizer as one text, which takes less than half the time."""
+    """Encodes words one by one, without taking each through all steps of the tokenizer.
+
+    A word of ASCII letters is a single unit to it, changed by no step but lower case, so it goes straight to the
+    merges. Many other words are handed over as one text.
+    """
 
     def __init__(self, model: Tokenizer):
-        self.model, self.last = model, np.zeros(model.get_vocab_size(), bool)
+        self.model, self.merges, self.last = model, model.model, np.zeros(model.get_vocab_size(), bool)
         self.last[[i for token, i in model.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def __call__(self, words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            some = words[at:at + WORDS_AT_ONCE]
+        merge = self.merges.tokenize
+        known = {w: array("I", [x.id for x in merge(w.lower())]).tobytes() for w in words if w.isascii() and w.isalpha()}
+        others = [w for w in words if w not in known]
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            some = others[at:at + WORDS_AT_ONCE]
             plain = [w for w in some if w.isalpha()]
-            known = dict(zip(plain, self.joined(plain)))
+            known |= zip(plain, self.joined(plain))
             rest = [w for w in some if w not in known]
             known |= zip(rest, (packed(x.ids) for x in self.model.encode_batch_fast(rest, add_special_tokens=False)))
-            yield from map(known.__getitem__, some)
+        return map(known.__getitem__, words)
 
     def joined(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word, or nothing if the tokenizer parts one of them."""
-        ids = np.array(self.model.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
         raw = ids.tobytes()
         # A word has at least one ending token, so as many endings as words mean one each.
@@ -139,6 +149,12 @@ def parted_at_blanks(tokenizer_file: str) -> bool:
     return found["model"].get("end_of_word_suffix") == WORD_END and steps[0]["type"] == "Split" and r"[\p{L}]+" in steps[0]["pattern"]["Regex"] and steps[0]["behavior"] == "Removed"
 
 
+def grouped_by_length(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows in order, in groups of about CHARS_AT_ONCE characters of text."""
+    group = batch["text"].str.len().cumsum() // CHARS_AT_ONCE
+    return (some for _, some in batch.groupby(group, sort=False))
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int = END) -> None:
     """Write the token ids of all documents, each followed by the end id, in ascending order of doc_id.
 
@@ -160,15 +176,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int = END
                                   "lengths": [len(x) for x in ids], "blocks": pack(every)}])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                held.append(None if doc_id is pd.NA else int(doc_id))
+            for some in grouped_by_length(batch):
                 # The tokenizer makes letters small in any case; done first, fewer words differ.
-                text = text.lower() if text.isascii() else text
-                ids.append(np.append(words.ids(WORDS.findall(text)), np.uint32(end)))
-                size += len(ids[-1])
-                if size >= SEGMENT_IDS:
-                    yield segment()
-                    number, held, ids, size = number + 1, [], [], 0
+                found = words.ids_of([WORDS.findall(t.lower() if t.isascii() else t) for t in some["text"]])
+                for doc_id, own in zip(some["doc_id"].astype("Int64"), found):
+                    held.append(None if doc_id is pd.NA else int(doc_id))
+                    ids.append(np.append(own, np.uint32(end)))
+                    size += len(ids[-1])
+                    if size >= SEGMENT_IDS:
+                        yield segment()
+                        number, held, ids, size = number + 1, [], [], 0
         if held:
             yield segment()
 

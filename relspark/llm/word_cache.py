@@ -28,13 +28,19 @@ class WordCache:
         self.encode, self.limit, self.known = encode, limit, {}
 
     def ids(self, words: list[str]) -> np.ndarray:
-        unseen = list(set(words).difference(self.known))
+        return self.ids_of([words])[0]
+
+    def ids_of(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The ids of some texts' words; what none of them had before is encoded together."""
+        words = set().union(*texts)
+        unseen = list(words.difference(self.known))
         if unseen:
             if len(self.known) + len(unseen) > self.limit:
                 self.known.clear()
-                unseen = list(set(words))
+                unseen = list(words)
             self.known.update(zip(unseen, self.encode(unseen)))
-        found = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        known = self.known.__getitem__
+        found = [np.frombuffer(b"".join(map(known, text)), "<u4") for text in texts]
         for word in unseen:
             if len(word) > LONGEST:
                 del self.known[word]
