@@ -1,13 +1,16 @@
-"""Customer accounts: what each rental still owes, and people who signed up more than once."""
+"""Customer accounts: what each rental still owes, people who signed up more than once, and those who have left."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relspark.functions.columns import days_between
 from relspark.plans.maintenance import write_snapshot
 from relspark.plans.payments import CURRENT_PAYMENTS_SQL, current_payments
+from relspark.plans.routines import open_renters, rental_charges
 from relspark.session import fresh_path
 from relspark.sources.tables import RentalTables
 
@@ -73,6 +76,59 @@ def merge_duplicate_renters(spark: SparkSession, base_dir: str, out_dir: str | N
                          F.coalesce("payments", F.lit(0)).alias("payments"))
 
 
+def aged_debts(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """The rentals that customers still owe for at ``as_of``, when their payments settle the oldest charges first.
+
+    Charges are first summed by customer and day. Running totals over a customer's days tell which days
+    are paid for, and only the rentals of the other days are put in order, each day by itself. So a
+    customer with very many rentals is not one task.
+    """
+    db = RentalTables(spark, base_dir)
+    moment = F.lit(dt.datetime.fromisoformat(as_of)).cast("timestamp_ntz")
+    charges = rental_charges(db).filter(F.col("rental_date") <= moment).withColumn("day", F.to_date("rental_date"))
+    paid = current_payments(db.payment).filter(F.col("payment_date") <= moment).groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    days = charges.groupBy("customer_id", "day").agg(F.sum("charge").alias("due"))
+    until = F.sum("due").over(Window.partitionBy("customer_id").orderBy("day"))
+    owing = days.withColumn("until", until).join(paid, "customer_id", "left") \
+        .withColumn("credit", F.greatest(F.coalesce("paid", F.lit(0)), F.lit(0)) - (F.col("until") - F.col("due"))) \
+        .filter(F.col("credit") < F.col("due")).select("customer_id", "day", "credit")
+    # A day's credit is what is left for it; below 0, earlier days already took more than was paid.
+    so_far = F.sum("charge").over(Window.partitionBy("customer_id", "day").orderBy("rental_date", "rental_id"))
+    left = F.least(F.col("charge"), so_far - F.col("credit")).cast("decimal(18,2)")
+    return charges.join(owing, ["customer_id", "day"]).withColumn("unpaid", left).filter(F.col("unpaid") > 0).select(
+        "rental_id", "customer_id", "rental_date", "charge", "unpaid", F.date_diff(F.to_date(moment), "day").alias("days_old"))
+
+
+def erase_former_renters(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blank the names, emails, addresses and phones of inactive renters who hold no copy.
+
+    An address goes only if nobody else uses it: no other renter, staff member or store. City and
+    country stay, so that reports by place keep their figures. The new renter and address tables are
+    written below ``out_dir`` under their usual file names; the tables read are left as they are.
+    Returns the erased renters, and whether their address was erased with them.
+    """
+    db = RentalTables(spark, base_dir)
+    out = out_dir.rstrip("/") if out_dir else fresh_path(spark, "erased-renters")
+    blank = lambda flag, texts, optional: lambda c: (
+        F.when(flag, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else
+        F.when(~flag, F.col(c)).alias(c) if c in optional else F.col(c))
+
+    renters = db.renter.join(open_renters(db).withColumn("__renting", F.lit(True)), "customer_id", "left") \
+        .withColumn("__gone", ~F.col("active") & F.col("__renting").isNull())
+    people = blank(F.col("__gone"), ("first_name", "last_name"), ("email",))
+    write_snapshot(renters.select(*map(people, db.renter.columns)), f"{out}/renter.parquet")
+
+    # Only ids are kept of who was erased.
+    users = write_snapshot(renters.select("customer_id", "address_id", F.col("__gone").alias("gone")), f"{out}/users")
+    in_use = users.filter(~F.col("gone")).select("address_id").union(db.staff.select("address_id")).union(db.store.select("address_id"))
+    unused = users.filter("gone").select("address_id").distinct().join(in_use, "address_id", "left_anti")
+    unused = write_snapshot(unused.join(db.address, "address_id", "left_semi").withColumn("__unused", F.lit(True)), f"{out}/unused")
+    places = blank(F.col("__unused").isNotNull(), ("address", "district", "phone"), ("address2", "postal_code"))
+    write_snapshot(db.address.join(unused, "address_id", "left").select(*map(places, db.address.columns)), f"{out}/address.parquet")
+    return users.filter("gone").join(unused, "address_id", "left").select(
+        "customer_id", "address_id", F.col("__unused").isNotNull().alias("address_erased"))
+
+
 RECONCILE_RENTAL_PAYMENTS_SQL = f"""
 WITH {CURRENT_PAYMENTS_SQL},
 r AS (SELECT DISTINCT rental_id, customer_id, inventory_id, rental_date, return_date FROM rental),
@@ -92,3 +148,22 @@ WITH k AS (SELECT customer_id, first_value(customer_id) OVER (PARTITION BY lower
 SELECT DISTINCT customer_id, kept, (SELECT count(DISTINCT rental_id) FROM rental r WHERE r.customer_id = k.customer_id),
   (SELECT count(DISTINCT payment_id) FROM payment p WHERE p.customer_id = k.customer_id)
 FROM k WHERE customer_id <> kept"""
+
+AGED_DEBTS_SQL = f"""
+WITH {CURRENT_PAYMENTS_SQL},
+p AS (SELECT customer_id, greatest(sum(amount), 0) AS paid FROM cur WHERE payment_date <= TIMESTAMP '2025-01-01' GROUP BY 1),
+r AS (SELECT DISTINCT rental_id, customer_id, inventory_id, rental_date, return_date FROM rental WHERE rental_date <= TIMESTAMP '2025-01-01'),
+c AS (SELECT rental_id, customer_id, rental_date, rental_rate + coalesce(greatest(
+        date_diff('day', CAST(rental_date AS DATE), CAST(return_date AS DATE)) - rental_duration, 0), 0) AS charge
+      FROM r JOIN inventory USING (inventory_id) JOIN film USING (film_id)),
+u AS (SELECT c.*, least(charge, sum(charge) OVER (PARTITION BY customer_id ORDER BY rental_date, rental_id) - coalesce(paid, 0)) AS unpaid
+      FROM c LEFT JOIN p USING (customer_id))
+SELECT rental_id, customer_id, rental_date, CAST(charge AS DECIMAL(18,2)), CAST(unpaid AS DECIMAL(18,2)),
+  date_diff('day', CAST(rental_date AS DATE), DATE '2025-01-01') AS days_old
+FROM u WHERE unpaid > 0"""
+
+ERASE_FORMER_RENTERS_SQL = """
+WITH g AS (SELECT customer_id, address_id, NOT active AND customer_id NOT IN (SELECT customer_id FROM rental WHERE return_date IS NULL) AS gone
+           FROM renter),
+kept AS (SELECT address_id FROM g WHERE NOT gone UNION SELECT address_id FROM staff UNION SELECT address_id FROM store)
+SELECT customer_id, address_id, address_id NOT IN (FROM kept) AND address_id IN (SELECT address_id FROM address) FROM g WHERE gone"""

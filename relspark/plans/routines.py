@@ -70,18 +70,24 @@ def monthly_rewardees(spark: SparkSession, base_dir: str, min_purchases: int = 1
         "month", "customer_id", "purchases", "amount")
 
 
-def account_entries(db: RentalTables) -> DataFrame:
-    """What customers owe and pay: customer_id, at and amount, one row a rental or payment.
+def rental_charges(db: RentalTables) -> DataFrame:
+    """What each rental costs: rental_id, customer_id, rental_date and charge.
 
-    A rental is charged on its own date, with the fee for days over the film's rental
-    duration; a payment counts as a negative amount on its date.
+    The charge is the film's rate and the fee for days over its rental duration. Rentals of unknown copies cost nothing and are left out.
     """
     rentals = db.rental.select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date").distinct()
     priced = rentals.join(db.inventory.select("inventory_id", "film_id"), "inventory_id") \
         .join(db.film.select("film_id", "rental_rate", "rental_duration"), "film_id")
     late = F.greatest(days_between("rental_date", "return_date") - F.col("rental_duration"), F.lit(0))  # 0 while it is out
-    charges = priced.select("customer_id", F.col("rental_date").alias("at"),
-                            (F.col("rental_rate") + late).cast("decimal(18,2)").alias("amount"))
+    return priced.select("rental_id", "customer_id", "rental_date", (F.col("rental_rate") + late).cast("decimal(18,2)").alias("charge"))
+
+
+def account_entries(db: RentalTables) -> DataFrame:
+    """What customers owe and pay: customer_id, at and amount, one row a rental or payment.
+
+    A rental is charged on its own date; a payment counts as a negative amount on its date.
+    """
+    charges = rental_charges(db).select("customer_id", F.col("rental_date").alias("at"), F.col("charge").alias("amount"))
     paid = current_payments(db.payment).select("customer_id", F.col("payment_date").alias("at"),
                                                (-F.col("amount")).cast("decimal(18,2)").alias("amount"))
     return charges.unionByName(paid)
@@ -103,6 +109,11 @@ def open_rental_copies(db: RentalTables) -> DataFrame:
     return db.rental.filter(F.col("return_date").isNull()).select("inventory_id").distinct()
 
 
+def open_renters(db: RentalTables) -> DataFrame:
+    """Distinct customers who have a copy out."""
+    return db.rental.filter(F.col("return_date").isNull()).select("customer_id").distinct()
+
+
 def _selected_copies(db: RentalTables, film_id=None, store_id=None) -> DataFrame:
     inv = db.inventory.select("inventory_id", "film_id", "store_id")
     if film_id is not None:
