@@ -8,7 +8,7 @@ distinct phrases. A phrase that an earlier document holds whole needs no further
 different phrases share a trigger, at the ends of repeated passages, are the dictionary's suffixes put
 in order and compared.
 
-Documents are dealt to groups by ranges of their ids that hold about equally many. A group finds repeats among its own documents and
+Documents are dealt to groups by ranges of their ids that hold about as much text. A group finds repeats among its own documents and
 learns from the others only what earlier groups hold, so a passage that is in every document
 is sent once a group.
 """
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from relspark.llm.corpus import read_documents, ship_library, whole_text
 
 LENGTH = 50
-GROUP_DOCUMENTS = 1000
+#: A document counts as one block and one more for each 4 KB, and a group has about this many: 5 MB of text at most, but for its last document.
+GROUP_BLOCKS = 1250
+BLOCK_BYTES = 4096
 #: The most ranges that are cut by quantiles of the ids; beyond, each is divided evenly.
 MOST_RANGES = 1024
 BYTES_AT_ONCE = 1 << 20
@@ -94,14 +96,14 @@ class Group:
         self.again = self.rank[self.doc] > self.rank[self.doc[at]][own]  # an earlier document of the group has it
         self.distinct = at
 
-    def open_strings(self, seen: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document, place and content of the strings in phrases that no earlier document holds whole but whose trigger is shared."""
+    def open_strings(self, seen: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Document, place, content and trigger of the strings in phrases that no earlier document holds whole but whose trigger is shared."""
         at = np.flatnonzero(~self.again & ~np.isin(self.whole, seen) & np.isin(self.whole, shared))
         doc = np.repeat(self.doc[at], self.count[at])
         offset = np.arange(len(doc)) - np.repeat(np.cumsum(self.count[at]) - self.count[at], self.count[at])
         place = np.repeat(self.first[at], self.count[at]) + offset
         starts = np.concatenate([[0], np.cumsum([len(c) for c in self.content])])
-        return doc, place, np.concatenate(self.content)[starts[doc] + place]
+        return doc, place, np.concatenate(self.content)[starts[doc] + place], np.repeat(self.trigger[at], self.count[at])
 
 
 def dealt(part: int, triggers: np.ndarray, contents: np.ndarray, buckets: int) -> pd.DataFrame:
@@ -150,15 +152,17 @@ def tell(sent: pd.DataFrame) -> pd.DataFrame:
 def group_by_id(docs: DataFrame, doc_id: str, text: str) -> tuple[Column, int]:
     """The group of each document, ascending with its id, and the number of groups.
 
-    Quantiles of the ids bound the groups, so that ids may be spread unevenly. Documents without
-    an id are dealt out by their text, to groups with negative numbers.
+    Quantiles of the ids, each counted once a block of its text, bound the groups, so that ids may be spread
+    and texts be long unevenly. Documents without an id are dealt out by their text, to groups with negative numbers.
     """
-    groups = -(-docs.count() // GROUP_DOCUMENTS) or 1
+    blocks = (F.coalesce(F.octet_length(text), F.lit(0)) / BLOCK_BYTES).cast("int") + 1
+    groups = -(-(docs.agg(F.sum(blocks)).first()[0] or 0) // GROUP_BLOCKS) or 1
     ranges = min(groups, MOST_RANGES)
     each = -(-groups // ranges)
     shares = [i / ranges for i in range(ranges + 1)]
-    bounds = sorted(set(docs.agg(F.percentile_approx(doc_id, shares, 20 * ranges)).first()[0] or [0]))
-    lows, highs = F.array(*map(F.lit, bounds)), F.array(*map(F.lit, [*bounds[1:], bounds[-1] + 1]))
+    counted = docs.select(F.explode(F.array_repeat(doc_id, blocks)).alias("id"))
+    bounds = sorted(set(counted.agg(F.percentile_approx("id", shares, 20 * ranges)).first()[0] or [0]))
+    lows, highs = F.array(*map(F.lit, bounds[:-1] or bounds)), F.array(*map(F.lit, bounds[1:] or [bounds[0] + 1]))
     own = F.col(doc_id)
     nth = F.greatest(F.size(F.filter(lows, lambda low: low <= own)) - 1, F.lit(0))
     within = F.floor((own - lows[nth]) / (highs[nth] - lows[nth]) * each) if each > 1 else F.lit(0)
@@ -187,15 +191,17 @@ def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     def send_strings(part: tuple, own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         if own.empty or told.empty:
             return dealt(part[0], np.empty(0, np.uint64), np.empty(0, np.uint64), buckets)
-        _, _, content = Group(own).open_strings(hashes(told["seen"]), hashes(told["shared"]))
-        content = np.unique(content)
-        return dealt(part[0], content, content, buckets).assign(triggers=b"")
+        _, _, content, trigger = Group(own).open_strings(hashes(told["seen"]), hashes(told["shared"]))
+        content, at = np.unique(content, return_index=True)
+        # Only strings in one bucket are compared. As triggers help to choose it, different strings with one hash rarely meet,
+        # and the more rarely the more buckets a larger corpus has.
+        return dealt(part[0], mixed(trigger[at] * FACTORS[0] + content), content, buckets).assign(triggers=b"")
 
     def cut(part: tuple, own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         group = Group(own)
         phrase, string = told[told["level"] == 0], told[told["level"] == 1]
         seen, shared = hashes(phrase["seen"]), hashes(phrase["shared"])
-        doc, place, content = group.open_strings(seen, shared)
+        doc, place, content, _ = group.open_strings(seen, shared)
         _, at, which = np.unique(content, return_index=True, return_inverse=True)
         repeated = (group.rank[doc] > group.rank[doc[at]][which]) | np.isin(content, hashes(string["seen"]))
         whole = np.flatnonzero(group.again | np.isin(group.whole, seen))

@@ -72,7 +72,7 @@ def test_repeated_passages_are_cut(docs, rows):
 
 def test_repeats_are_found_across_many_groups_of_uneven_ids(docs, rows, monkeypatch):
     """Ids far apart, in more groups than ranges; documents without an id repeat the others but not each other."""
-    monkeypatch.setattr(substring_dedup, "GROUP_DOCUMENTS", 5)
+    monkeypatch.setattr(substring_dedup, "GROUP_BLOCKS", 5)
     monkeypatch.setattr(substring_dedup, "MOST_RANGES", 4)
     digests = lambda df: sorted((r.doc_id is None, r.doc_id or 0, r.n_removed, brute.sha(bytes(r.kept))) for r in df.collect())
     want = brute.without_repeats(rows)
@@ -85,6 +85,17 @@ def test_repeats_are_found_across_many_groups_of_uneven_ids(docs, rows, monkeypa
         [(False, i, want[i][1], want[i][3]) for i in range(half)] + [(True, 0, x[1], x[3]) for x in alone.values()])
 
 
+def test_groups_are_bounded_by_their_text(spark, monkeypatch):
+    """Long texts among very many short ones, with ids close together."""
+    monkeypatch.setattr(substring_dedup, "GROUP_BLOCKS", 50)
+    size = F.when(F.col("id").between(400, 440), 40_000).when(F.col("id") != 7, 20)
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), size.cast("int")).alias("text"))
+    part, groups = substring_dedup.group_by_id(docs, "doc_id", "text")
+    held = docs.groupBy(part.alias("part")).agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("docs")).collect()
+    assert len(held) == groups == -(-(2000 + 41 * 9) // 50)
+    assert max(r.bytes for r in held) <= 1.2 * 50 * substring_dedup.BLOCK_BYTES + 40_000 and max(r.docs for r in held) <= 60
+
+
 def test_empty_tables(empty):
     for result in (group_copies(empty), drop_copies(empty), near_groups(empty), drop_near_copies(empty), cut_repeats(empty)):
         assert result.count() == 0
