@@ -65,4 +65,5 @@ def join_groups(df: DataFrame, key: str, groups: DataFrame, size: str) -> DataFr
     every = groups.agg(F.sum(size)).first()[0] or 0
     large = F.broadcast(groups.filter(F.col(size) * LARGE_GROUPS > every))
     others = df.join(large.select(key), key, "left_anti").join(groups.filter(F.col(size) * LARGE_GROUPS <= every), key, "left")
-    return df.join(large, key).select(*others.columns).unionByName(others)
+    columns = [*df.columns, *[c for c in groups.columns if c != key]]
+    return df.join(large, key).unionByName(others).select(*columns)
