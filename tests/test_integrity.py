@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from relspark.operators.aggregates import GROUPS_PER_TASK
 from relspark.operators import integrity as I
 from relspark.operators.ids import assign_dense_ids
 from relspark.plans import adhoc, maintenance, routines
@@ -65,6 +66,13 @@ def test_unique_key_text_and_nulls(spark):
     assert got == [("x", "k,t", "1|2020-01-01 10:00:00.5", 2), ("x", "k,t", "2|2020-01-01 00:00:00", 2)]
 
 
+def test_a_task_counts_no_more_keys_of_a_larger_table(spark):
+    keys = spark.range(3_000_000).union(spark.range(2_999_999, 3_000_000))
+    found = I.check_unique(keys, "x", ["id"])
+    assert found.rdd.getNumPartitions() > 3_000_000 // GROUPS_PER_TASK
+    assert [tuple(r) for r in found.collect()] == [("x", "id", "2999999", 2)]
+
+
 def test_foreign_keys_null_is_valid(spark):
     child = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 99)], "id bigint, ref bigint")
     parent = spark.createDataFrame([(10,)], "pk bigint")
