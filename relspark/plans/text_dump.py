@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relspark.operators.aggregates import gather
 from relspark.sources.tables import RENTAL_TABLES, TABLE_SPECS, RentalTables
 
 TABLES_AT_ONCE = 4
+#: Up to so many distinct values of a column fit in any task.
+FEW_VALUES = 50_000
 ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
 MOMENT = r"^\d{4,6}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?$"
 
@@ -74,21 +77,43 @@ def restore_table(spark: SparkSession, dump_dir: str, name: str, database: str)
     return spark.table(f"`{database}`.`{name}`")
 
 
+def distinct_counts(table: DataFrame, about: list[int]) -> DataFrame:
+    """Position and exact number of distinct non-NULL values of each column that has any.
+
+    ``about`` gives each column's approximate number. Columns with few values lose most repeats before the shuffle;
+    the values of the others are dealt out first, so that no task has to hold many.
+    """
+    def values(chosen: list[int]) -> DataFrame:
+        fields = [(i, table.schema[i - 1]) for i in chosen]
+        cells = [F.struct(F.lit(i).alias("position"), (F.hex(f.name) if isinstance(f.dataType, T.BinaryType) else
+                                                       F.col(f.name).cast("string")).alias("value")) for i, f in fields]
+        return table.select(F.inline(F.array(*cells))).filter(F.col("value").isNotNull())
+
+    few = [i for i, n in enumerate(about, 1) if n <= FEW_VALUES]
+    many = [i for i, n in enumerate(about, 1) if n > FEW_VALUES]
+    found = [values(few).distinct()] if few else []
+    if many:
+        found.append(gather(values(many), sum(about[i - 1] for i in many), "position", "value").distinct())
+    return functools.reduce(DataFrame.unionByName, [f.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count")) for f in found])
+
+
 def profile_columns(table: DataFrame, name: str) -> DataFrame:
     """One row a column: its place and type, and the number of rows, NULLs, distinct values and bytes of text."""
-    def measures(i: int, f: T.StructField) -> Column:
+    def measures(f: T.StructField) -> Column:
         sized = isinstance(f.dataType, (T.StringType, T.BinaryType))
         size = F.coalesce(F.sum(F.octet_length(f.name)), F.lit(0)) if sized else F.lit(None)
-        return F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
-                        F.lit(f.dataType.simpleString()).alias("data_type"), F.count(F.lit(1)).alias("row_count"),
-                        (F.count(F.lit(1)) - F.count(f.name)).alias("null_count"), F.count_distinct(f.name).alias("distinct_count"),
-                        size.cast("long").alias("total_bytes"))
-    return table.agg(F.array(*[measures(i, f) for i, f in enumerate(table.schema, 1)]).alias("columns")).select(F.inline("columns"))
+        return F.struct(F.count(F.lit(1)), F.count(F.lit(1)) - F.count(f.name), size.cast("long"), F.approx_count_distinct(f.name))
+    found = table.agg(*[measures(f) for f in table.schema]).first()
+    columns = [(name, f.name, i, f.dataType.simpleString(), *m[:3]) for i, (f, m) in enumerate(zip(table.schema, found), 1)]
+    known = table.sparkSession.createDataFrame(
+        columns, "table_name string, column_name string, position int, data_type string, row_count long, null_count long, total_bytes long")
+    return known.join(distinct_counts(table, [m[3] for m in found]), "position", "left").select(
+        "table_name", "column_name", "position", "data_type", "row_count", "null_count",
+        F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"), "total_bytes")
 
 
 def restore_text_dump(spark: SparkSession, dump_dir: str, database: str, tables: list[str] = RENTAL_TABLES) -> DataFrame:
     """Restore a dump into new tables of an existing catalog ``database``, and profile what was restored."""
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        restored = list(pool.map(lambda name: restore_table(spark, dump_dir, name, database), tables))
-    profiles = [profile_columns(table, name) for table, name in zip(restored, tables)]
+        profiles = list(pool.map(lambda name: profile_columns(restore_table(spark, dump_dir, name, database), name), tables))
     return functools.reduce(DataFrame.unionByName, profiles)

@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from relspark.plans import text_dump
 from relspark.plans.text_dump import restore_table, restore_text_dump, write_text_dump
 from relspark.sources.tables import RENTAL_TABLES, TABLE_SPECS
 
@@ -46,3 +47,12 @@ def test_a_value_that_does_not_fit_fails(spark, database, tmp_path, line):
     (tmp_path / "dump" / "actor" / "part.txt").write_text(line + "\n")
     with pytest.raises(Exception, match="is no |has not "):
         restore_table(spark, str(tmp_path / "dump"), "actor", database)
+
+
+@pytest.mark.parametrize("few", [0, 3, 1000])
+def test_distinct_values_are_counted_exactly_with_many_or_few(spark, monkeypatch, few):
+    monkeypatch.setattr(text_dump, "FEW_VALUES", few)
+    table = spark.range(500).selectExpr("id", "CAST(id % 7 AS string) AS s", "IF(id % 2 = 0, encode(CAST(id % 4 AS string), 'UTF-8'), NULL) AS b",
+                                        "CAST(id % 90 AS decimal(5,2)) / 4 AS d", "CAST(NULL AS string) AS n")
+    found = {r.column_name: (r.row_count, r.null_count, r.distinct_count, r.total_bytes) for r in text_dump.profile_columns(table, "t").collect()}
+    assert found == {"id": (500, 0, 500, None), "s": (500, 0, 7, 500), "b": (500, 250, 2, 250), "d": (500, 0, 90, None), "n": (500, 500, 0, 0)}
