@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -10,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relspark.operators.aggregates import gather
 from relspark.plans.maintenance import write_snapshot
 from relspark.plans.routines import film_in_stock
 from relspark.session import fresh_path
@@ -17,6 +19,8 @@ from relspark.sources.tables import RentalTables
 
 #: How many of the customers with very many films are counted apart; see ``related_films``.
 BIG_CUSTOMERS = 8
+#: Pairs of films that one task counts.
+PAIRS_PER_TASK = 2_000_000
 
 
 def rented_films(db: RentalTables) -> DataFrame:
@@ -25,43 +29,69 @@ def rented_films(db: RentalTables) -> DataFrame:
         db.inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id").distinct()
 
 
+def best_films(pairs: DataFrame, k: int) -> DataFrame:
+    """Each film's ``k`` most similar films with their rank; ties go to the smaller id."""
+    best = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "related_film_id")
+    return pairs.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
+
 def related_films(spark: SparkSession, base_dir: str, k: int = 10, many: int = 500) -> DataFrame:
-    """For each film, the ``k`` films whose renters overlap most with its own (shared renters / all renters).
-
-    Shared renters are counted by pairing each customer's films. A house account that
-    rented half the catalogue would give a pair for almost any two films, so the few
-    largest customers with more than ``many`` films are not paired: each film carries
-    the list of those who rented it, and the lists' overlap is added to the pair's count.
-    Two films that share only such customers are the more similar the fewer renters they
-    have, so of all films with the same list only the first ``k + 1`` can be among
-    another film's best, and these are added as candidates. The result is exact.
-    """
+    """For each film, the ``k`` films whose renters overlap most with its own (shared renters / all renters)."""
     rented = write_snapshot(rented_films(RentalTables(spark, base_dir)), fresh_path(spark, "rented-films"))
-    big = F.broadcast(rented.groupBy("customer_id").count().filter(F.col("count") > many)
-                      .orderBy(F.desc("count"), "customer_id").limit(BIG_CUSTOMERS).select("customer_id"))
-    films = rented.join(big.withColumn("__big", F.col("customer_id")), "customer_id", "left").groupBy("film_id").agg(
-        F.count(F.lit(1)).alias("renters"), F.array_sort(F.collect_list("__big")).alias("big"))
+    return films_by_shared_renters(rented, k, many)
+
+
+def films_by_shared_renters(rented: DataFrame, k: int = 10, many: int = 500) -> DataFrame:
+    """``related_films`` from the distinct (customer_id, film_id) that were rented.
+
+    Each film gets, from everyone who rented it, the list of their films with greater ids, and shared renters are counted
+    where these lists meet: a list travels in less space than its pairs. A house account that rented half the catalogue would give a pair
+    for almost any two films, so the few largest customers with more than ``many`` films are left out of the lists.
+    Instead, each film's mark tells who of them rented it, and what two marks share is added to the pair's count.
+    Two films that share only such customers are the more similar the fewer renters they have, so of all films with
+    the same large customers only the first ``k + 1`` can be among another film's best, and these are added as
+    candidates. The result is exact.
+    """
+    spark = rented.sparkSession
+    known = rented.filter("customer_id IS NOT NULL AND film_id IS NOT NULL")
+    sizes = known.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    big = [r.customer_id for r in sizes.filter(F.col("n") > many).orderBy(F.desc("n"), "customer_id").limit(BIG_CUSTOMERS).collect()]
+    paired = ~F.col("customer_id").isin(big)
+    pairs = sizes.filter(paired).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+
+    # A film's mark is its number of renters, followed by one bit for each large customer.
+    bit = functools.reduce(lambda rest, c: F.when(F.col("customer_id") == c[1], 1 << c[0]).otherwise(rest), enumerate(big), F.lit(0))
+    films = rented.filter("film_id IS NOT NULL").groupBy("film_id").agg((F.count(F.lit(1)) * (1 << BIG_CUSTOMERS) + F.sum(bit)).alias("mark"))
     films = write_snapshot(films, fresh_path(spark, "film-renters"))
 
-    paired = rented.join(big, "customer_id", "left_anti")
-    pairs = paired.withColumnRenamed("film_id", "a").join(paired.withColumnRenamed("film_id", "b"), "customer_id") \
-        .filter("a < b").select("a", "b", F.lit(1).alias("n"))
-    smallest = films.filter(F.size("big") > 0).withColumn("__r", F.row_number().over(
-        Window.partitionBy("big").orderBy("renters", "film_id"))).filter(F.col("__r") <= k + 1)
-    by_customer = lambda df, name: df.select(F.col("film_id").alias(name), F.explode("big").alias("customer_id"))
-    extra = by_customer(films, "x").join(F.broadcast(by_customer(smallest, "y")), "customer_id").filter("x != y") \
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0).alias("n"))
-
-    shared = pairs.unionByName(extra).groupBy("a", "b").agg(F.sum("n").alias("n"))
-    sides = shared.select("n", F.inline(F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("related_film_id")),
-                                                F.struct(F.col("b").alias("film_id"), F.col("a").alias("related_film_id")))))
-    other = films.select(F.col("film_id").alias("related_film_id"), F.col("renters").alias("__renters"), F.col("big").alias("__big"))
-    scored = sides.join(films, "film_id").join(other, "related_film_id").withColumn(
-        "common_renters", F.col("n") + F.size(F.array_intersect("big", "__big")))
-    scored = scored.withColumn("similarity", F.col("common_renters") / (F.col("renters") + F.col("__renters") - F.col("common_renters")))
-    best = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "related_film_id")
-    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
-        "film_id", "rank", "related_film_id", "common_renters", "similarity")
+    def compared(found: DataFrame) -> DataFrame:
+        a, b = F.col("mark"), F.col("other_mark")
+        common = F.col("n") + F.bit_count(a.bitwiseAND(b).bitwiseAND(F.lit((1 << BIG_CUSTOMERS) - 1)))
+        renters = F.shiftright(a, BIG_CUSTOMERS) + F.shiftright(b, BIG_CUSTOMERS)
+        return found.select("film_id", "related_film_id", common.alias("common_renters"),
+                            (common / (renters - common)).alias("similarity")).filter("common_renters > 0 AND film_id != related_film_id")
+
+    lists = known.filter(paired).join(films, "film_id").groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("film_id", "mark"))).alias("films"))
+    # Two plain lists take a third of the space of one list of structs.
+    later = lambda c: F.slice(F.col(f"films.{c}"), F.col("place") + 2, F.size("films"))
+    sent = lists.select("films", F.posexplode("films").alias("place", "film")).select("film.*", later("film_id").alias("ids"), later("mark").alias("marks"))
+    met = gather(sent, pairs, "film_id", per_task=PAIRS_PER_TASK)
+    counted = met.select("film_id", "mark", F.inline(F.arrays_zip(F.col("ids").alias("related_film_id"), F.col("marks").alias("other_mark")))) \
+        .groupBy("film_id", "mark", "related_film_id", "other_mark").agg(F.count(F.lit(1)).alias("n"))
+    sides = [("film_id", "mark"), ("related_film_id", "other_mark")]
+    ways = [F.struct(*[F.col(c).alias(name) for c, name in zip(a + b, sides[0] + sides[1])]) for a, b in (sides, sides[::-1])]
+    best = best_films(compared(counted.select("n", F.inline(F.array(*ways)))), k)
+    if not big:
+        return best.select("film_id", "rank", "related_film_id", "common_renters", "similarity")
+
+    by_big = films.withColumn("big", F.col("mark").bitwiseAND(F.lit((1 << BIG_CUSTOMERS) - 1))).filter("big > 0")
+    smallest = by_big.withColumn("place", F.row_number().over(Window.partitionBy("big").orderBy("mark", "film_id"))) \
+        .filter(F.col("place") <= k + 1).select(F.col("film_id").alias("related_film_id"), F.col("mark").alias("other_mark"))
+    extra = best_films(compared(by_big.crossJoin(F.broadcast(smallest)).withColumn("n", F.lit(0))), k)
+    # A candidate may also have been counted in full, which is never less.
+    both = best.unionByName(extra).groupBy("film_id", "related_film_id").agg(
+        F.max("common_renters").alias("common_renters"), F.max("similarity").alias("similarity"))
+    return best_films(both, k).select("film_id", "rank", "related_film_id", "common_renters", "similarity")
 
 
 def recommend_films(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:

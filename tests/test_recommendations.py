@@ -27,6 +27,20 @@ def test_customers_counted_apart_change_nothing(spark, sf_mid):
     assert_same_rows(recommendations.related_films(spark, sf_mid, many=40), sf_mid, recommendations.RELATED_FILMS_SQL)
 
 
+def test_related_films_of_rows_without_ids_and_many_large_customers(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAIRS_PER_TASK", 50)
+    rows = {(c, f) for c in range(12) for f in range(25) if c < 10 and (f * 7 + c) % 3 or (f + c) % 11 == 0}
+    renters = {f: {c for c, g in rows if g == f} for f in range(25)}
+    want = set()
+    for a, own in renters.items():
+        scored = sorted((-len(own & other) / len(own | other), b, len(own & other)) for b, other in renters.items() if b != a and own & other)
+        want |= {(a, i, b, n) for i, (_, b, n) in enumerate(scored[:4], 1)}
+    rented = spark.createDataFrame([*rows, (None, None), (5, None)], "customer_id long, film_id long")
+    for many in (5, 500):
+        found = recommendations.films_by_shared_renters(rented, k=4, many=many)
+        assert {(r.film_id, r.rank, r.related_film_id, r.common_renters) for r in found.collect()} == want
+
+
 def test_merging_the_merged_tables_finds_nothing(spark, sf_mid, tmp_path):
     assert accounts.merge_duplicate_renters(spark, sf_mid, str(tmp_path / "once")).count() > 0
     assert accounts.merge_duplicate_renters(spark, str(tmp_path / "once"), str(tmp_path / "twice")).count() == 0
