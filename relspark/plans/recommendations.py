@@ -98,16 +98,17 @@ def recommend_films(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame
     """For each renter, the ``n`` films that most of their films list as related.
 
     Only films they have not rented count, and only those with a copy on the shelf of
-    their home store. Ties go to the smaller film_id.
+    their home store; others are left out before votes are counted. Ties go to the smaller film_id.
     """
     db = RentalTables(spark, base_dir)
     renters = db.renter.select("customer_id", "store_id")
-    rented = rented_films(db).join(renters.select("customer_id"), "customer_id", "left_semi")
-    related = related_films(spark, base_dir).select("film_id", "related_film_id")
-    votes = rented.join(related, "film_id").groupBy("customer_id", F.col("related_film_id").alias("film_id")).agg(
-        F.count(F.lit(1)).alias("votes")).join(rented, ["customer_id", "film_id"], "left_anti")
-    shelf = film_in_stock(spark, base_dir).select("film_id", "store_id")
-    offers = votes.join(renters, "customer_id").join(shelf, ["film_id", "store_id"], "left_semi")
+    rented = write_snapshot(rented_films(db), fresh_path(spark, "rented-films"))
+    related = films_by_shared_renters(rented).select("film_id", "related_film_id")
+    shelf = film_in_stock(spark, base_dir).select(F.col("film_id").alias("related_film_id"), "store_id").distinct()
+    stocked = related.join(shelf, "related_film_id")
+    votes = rented.join(renters.distinct(), "customer_id").join(stocked, ["film_id", "store_id"]).groupBy(
+        "customer_id", "store_id", F.col("related_film_id").alias("film_id")).agg(F.count(F.lit(1)).alias("votes"))
+    offers = votes.join(rented, ["customer_id", "film_id"], "left_anti").join(renters, ["customer_id", "store_id"])
     best = Window.partitionBy("customer_id").orderBy(F.desc("votes"), "film_id")
     return offers.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n).select(
         "customer_id", "rank", "film_id", "votes")

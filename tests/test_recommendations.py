@@ -41,6 +41,13 @@ def test_related_films_of_rows_without_ids_and_many_large_customers(spark, monke
         assert {(r.film_id, r.rank, r.related_film_id, r.common_renters) for r in found.collect()} == want
 
 
+def test_rented_films_are_found_once(spark, sf_mid, monkeypatch):
+    calls, found = [], recommendations.rented_films
+    monkeypatch.setattr(recommendations, "rented_films", lambda db: calls.append(db) or found(db))
+    recommendations.recommend_films(spark, sf_mid)
+    assert len(calls) == 1
+
+
 def test_merging_the_merged_tables_finds_nothing(spark, sf_mid, tmp_path):
     assert accounts.merge_duplicate_renters(spark, sf_mid, str(tmp_path / "once")).count() > 0
     assert accounts.merge_duplicate_renters(spark, str(tmp_path / "once"), str(tmp_path / "twice")).count() == 0
